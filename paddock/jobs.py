@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.plans import analyses, insights, marts, quality, standings, star
 from paddock.plans import championships as champ
-from paddock.plans import star
+from paddock.plans import dynasties as dyn
 from paddock.sources.tables import Warehouse
 
 
@@ -67,3 +68,181 @@ def fact_championship_margin(spark: SparkSession, root: str) -> DataFrame:
 def fact_champion_win_share(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return champ.fact_champion_win_share(w.results, w.drivers)
+
+
+# Driver and season marts -------------------------------------------------------
+
+def fact_driver_career_archetypes(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return marts.fact_driver_career_archetypes(w.results, champ.fact_championships(w.results),
+                                               w.drivers)
+
+
+def fact_podium_diversity_index(spark: SparkSession, root: str) -> DataFrame:
+    return marts.fact_podium_diversity_index(_wh(spark, root).results)
+
+
+def fact_fumble_index(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return marts.fact_fumble_index(w.results, w.drivers)
+
+
+# Dynasties and title experiments -----------------------------------------------
+
+def _titles(spark: SparkSession, root: str) -> DataFrame:
+    return champ.fact_championships(_wh(spark, root).results)
+
+
+def fact_driver_dynasty_enhanced(spark: SparkSession, root: str) -> DataFrame:
+    return dyn.fact_driver_dynasty_enhanced(_titles(spark, root), _wh(spark, root).drivers)
+
+
+def fact_constructor_dynasty_enhanced(spark: SparkSession, root: str) -> DataFrame:
+    return dyn.fact_constructor_dynasty_enhanced(_titles(spark, root),
+                                                 _wh(spark, root).constructors)
+
+
+def fact_dynasty_stability_index(spark: SparkSession, root: str) -> DataFrame:
+    return dyn.fact_dynasty_stability_index(_titles(spark, root), _wh(spark, root).constructors)
+
+
+def fact_driver_titles(spark: SparkSession, root: str) -> DataFrame:
+    return dyn.fact_driver_titles(_titles(spark, root))
+
+
+def fact_driver_titles_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return dyn.fact_driver_titles_by_decade(_titles(spark, root))
+
+
+def fact_driver_titles_ranked(spark: SparkSession, root: str) -> DataFrame:
+    return dyn.fact_driver_titles_ranked(_titles(spark, root))
+
+
+def fact_driver_dynasties_5yr(spark: SparkSession, root: str) -> DataFrame:
+    return dyn.fact_driver_dynasties_5yr(_titles(spark, root))
+
+
+def fact_driver_dynasty_summary(spark: SparkSession, root: str) -> DataFrame:
+    return dyn.fact_driver_dynasty_summary(_titles(spark, root))
+
+
+# Analyses ----------------------------------------------------------------------
+
+def top_drivers_by_points(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analyses.top_drivers_by_points(w.results, w.drivers)
+
+
+def constructor_season_points(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analyses.constructor_season_points(w.results, w.constructors)
+
+
+def top_drivers_by_wins(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analyses.top_drivers_by_wins(w.results, w.drivers)
+
+
+def avg_points_per_race(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analyses.avg_points_per_race(w.results, w.drivers)
+
+
+def races_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.races_by_country(_wh(spark, root).races)
+
+
+def top_constructors_by_wins(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analyses.top_constructors_by_wins(w.results, w.constructors)
+
+
+# Standings and careers ---------------------------------------------------------
+
+def driver_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    return standings.driver_season_standings(_wh(spark, root).results)
+
+
+def constructor_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    return standings.constructor_season_standings(_wh(spark, root).results)
+
+
+def driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return standings.driver_career_summary(w.results, w.drivers)
+
+
+def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return standings.teammate_head_to_head(_wh(spark, root).results)
+
+
+# Data tests --------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return quality.check_not_null(w.drivers, w.constructors, w.races, w.results)
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return quality.check_unique(w.drivers, w.constructors, w.races)
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return quality.check_relationships(w.results, w.drivers, w.constructors, w.races)
+
+
+def check_suite(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return quality.check_suite(w.drivers, w.constructors, w.races, w.results)
+
+
+# Reports -----------------------------------------------------------------------
+
+def rescored_championships(spark: SparkSession, root: str) -> DataFrame:
+    return insights.rescored_championships(_wh(spark, root).results)
+
+
+def race_win_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return insights.race_win_streaks(_wh(spark, root).results)
+
+
+def circuit_winners(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return insights.circuit_winners(w.results, w.races)
+
+
+def season_attrition(spark: SparkSession, root: str) -> DataFrame:
+    return insights.season_attrition(_wh(spark, root).results)
+
+
+def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return insights.status_breakdown(_wh(spark, root).results)
+
+
+def driver_age_at_first_win(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return insights.driver_age_at_first_win(w.results, w.races, w.drivers)
+
+
+def constructor_win_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return insights.constructor_win_concentration(_wh(spark, root).results)
+
+
+def calendar_result_gaps(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return insights.calendar_result_gaps(w.races, w.results)
+
+
+def namesake_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return insights.namesake_drivers(_wh(spark, root).drivers)
+
+
+def title_clinch_round(spark: SparkSession, root: str) -> DataFrame:
+    return insights.title_clinch_round(_wh(spark, root).results)
+
+
+def nationality_season_mix(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return insights.nationality_season_mix(w.results, w.drivers)
