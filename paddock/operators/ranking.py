@@ -34,12 +34,16 @@ def top_by(df: DataFrame, keys: Sequence[str], id_col: str, score: str,
            id_alias: str | None = None, score_alias: str | None = None) -> DataFrame:
     """One row per ``keys``: the id with the largest ``score`` (ties to the smaller id).
 
-    ``score_alias`` keeps the winning score (the group maximum) as a column.
+    ``score_alias`` keeps the chosen id's score as a column.
     """
-    aggs = [leader(id_col, score).alias(id_alias or id_col)]
+    i, s = F.col(id_col), F.col(score)
+    order = F.struct(s.isNull().alias("unknown"), (-s).alias("neg_score"), i.alias("id"))
+    pick = F.min_by(F.struct(i.alias("id"), s.alias("score")), F.when(i.isNotNull(), order))
+    out = df.groupBy(*keys).agg(pick.alias("_top"))
+    cols = [*keys, F.col("_top.id").alias(id_alias or id_col)]
     if score_alias:
-        aggs.append(F.max(score).alias(score_alias))
-    return df.groupBy(*keys).agg(*aggs)
+        cols.append(F.col("_top.score").alias(score_alias))
+    return out.select(*cols)
 
 
 def standing(keys: Sequence[str], score: str | Column) -> Column:

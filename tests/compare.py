@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -26,8 +27,14 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        v = v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+        v = v.replace(tzinfo=None)
+        if v.time() == datetime.time(0):
+            return v.date()
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -39,8 +46,6 @@ def _norm(v):
             pass
     if isinstance(v, float):
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     if isinstance(v, list):
