@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analyses, insights, marts, quality, standings, star
+from paddock.plans import analyses, ingest, insights, marts, quality, standings, star, warehouse
 from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
+from paddock.session import scratch_path
 from paddock.sources.tables import Warehouse
 
 
@@ -246,3 +247,71 @@ def title_clinch_round(spark: SparkSession, root: str) -> DataFrame:
 def nationality_season_mix(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return insights.nationality_season_mix(w.results, w.drivers)
+
+
+# Loads from landed pages -------------------------------------------------------
+
+def _load_and_commit(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
+    """Load one endpoint, append its new rows to a copy-on-write location of the
+    table under the shared folder, and return the table after the load."""
+    w = _wh(spark, root)
+    table = ingest.ENDPOINT_TABLE[endpoint]
+    stored = w.table(table)
+    result = ingest.load(w.pages, stored, endpoint, persist=True)
+    path = scratch_path(spark, table)
+    ingest.commit(result.new_rows, path, table)
+    result.release()
+    return stored.unionByName(ingest.read_appended(spark, path, table))
+
+
+def load_results(spark: SparkSession, root: str) -> DataFrame:
+    """race_results after loading the landed results pages (writes the appended rows)."""
+    return _load_and_commit(spark, root, "results")
+
+
+def load_races(spark: SparkSession, root: str) -> DataFrame:
+    return _load_and_commit(spark, root, "races")
+
+
+def load_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return _load_and_commit(spark, root, "drivers")
+
+
+def load_constructors(spark: SparkSession, root: str) -> DataFrame:
+    return _load_and_commit(spark, root, "constructors")
+
+
+def ingest_all(spark: SparkSession, root: str) -> DataFrame:
+    """Load drivers, constructors, races and results in that order; one summary row per table."""
+    w = _wh(spark, root)
+    out = warehouse.ingest_all(spark, w.pages, {t: w.table(t) for t in ingest.ENDPOINT_TABLE.values()},
+                               scratch_path(spark, "ingest"))
+    return out
+
+
+def load_metrics(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    loads = ingest.load_all(w.pages, {t: w.table(t) for t in ingest.ENDPOINT_TABLE.values()})
+    parts = [ld.fetches for ld in loads.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def envelope_extract(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.envelope_extract(_wh(spark, root).pages)
+
+
+def season_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.season_fetch_outcomes(_wh(spark, root).pages)
+
+
+def quarantined_records(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return ingest.quarantined_records(w.pages, w.results)
+
+
+def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return ingest.ignored_corrections(w.pages, w.results)

@@ -33,6 +33,9 @@ class Warehouse:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def table(self, name: str) -> DataFrame:
+        return self._get(name)
+
     @property
     def drivers(self) -> DataFrame:
         return self._get("drivers")
