@@ -315,3 +315,32 @@ def quarantined_records(spark: SparkSession, root: str) -> DataFrame:
 def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return ingest.ignored_corrections(w.pages, w.results)
+
+
+# Warehouse refresh ---------------------------------------------------------------
+
+def refresh_warehouse(spark: SparkSession, root: str, experiments: bool = False) -> DataFrame:
+    """Rebuild every default model into a new folder under the shared folder, then run
+    the data tests; returns the row count of each built table (writes tables)."""
+    w = _wh(spark, root)
+    summary, _checks_rows = warehouse.refresh_warehouse(
+        spark, w.drivers, w.constructors, w.races, w.results, scratch_path(spark, "warehouse"),
+        experiments)
+    return summary
+
+
+def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Champions table kept current through a results load by recomputing only the
+    series seasons that gained rows (writes tables)."""
+    w = _wh(spark, root)
+    base = scratch_path(spark, "incremental")
+    titles_path = f"{base}/fact_championships"
+    champ.fact_championships(w.results).repartition("series_id").write.mode("overwrite") \
+        .partitionBy("series_id").parquet(titles_path)
+    result = ingest.load(w.pages, w.results, "results", persist=True)
+    results_path = f"{base}/race_results_appended"
+    ingest.commit(result.new_rows, results_path, "race_results")
+    result.release()
+    appended = ingest.read_appended(spark, results_path, "race_results")
+    after = w.results.unionByName(appended)
+    return warehouse.refresh_champions(spark, titles_path, after, appended)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.plans import ingest
@@ -39,3 +39,138 @@ def ingest_all(spark: SparkSession, pages: DataFrame, stored: dict[str, DataFram
     return spark.createDataFrame(
         summaries, "table_name string, processed bigint, inserted bigint, failed_fetches bigint, "
                    "rows_after bigint")
+
+
+# Model refresh -----------------------------------------------------------------
+
+DIMENSIONS = ["dim_drivers", "dim_constructors", "dim_races", "fact_results"]
+DEFAULT_MARTS = [
+    "fact_results_enriched", "fact_championships", "fact_championships_enriched",
+    "fact_championship_progression", "fact_championship_margin", "fact_champion_win_share",
+    "fact_driver_career_archetypes", "fact_podium_diversity_index", "fact_fumble_index",
+    "fact_driver_dynasty_enhanced", "fact_constructor_dynasty_enhanced",
+    "fact_dynasty_stability_index",
+]
+EXPERIMENTS = ["fact_driver_titles", "fact_driver_titles_by_decade", "fact_driver_titles_ranked",
+               "fact_driver_dynasties_5yr", "fact_driver_dynasty_summary"]
+# Fact-sized tables are stored partitioned by season.
+PARTITIONED = {"fact_results": ["season"], "fact_results_enriched": ["season"],
+               "fact_championship_progression": ["season"]}
+
+
+def model_builders(drivers: DataFrame, constructors: DataFrame, races: DataFrame,
+                   results: DataFrame, titles: DataFrame) -> dict:
+    """Builders of every model, in dependency order, given the stored champions table."""
+    from paddock.plans import championships as champ
+    from paddock.plans import dynasties as dyn
+    from paddock.plans import marts, star
+
+    return {
+        "dim_drivers": lambda: star.dim_drivers(drivers),
+        "dim_constructors": lambda: star.dim_constructors(constructors),
+        "dim_races": lambda: star.dim_races(races),
+        "fact_results": lambda: star.fact_results(results),
+        "fact_results_enriched": lambda: champ.fact_results_enriched(results, drivers, constructors),
+        "fact_championships": lambda: titles,
+        "fact_championships_enriched":
+            lambda: champ.fact_championships_enriched(titles, drivers, constructors),
+        "fact_championship_progression":
+            lambda: champ.fact_championship_progression(results, drivers, constructors),
+        "fact_championship_margin": lambda: champ.fact_championship_margin(results, drivers),
+        "fact_champion_win_share": lambda: champ.fact_champion_win_share(results, drivers),
+        "fact_driver_career_archetypes":
+            lambda: marts.fact_driver_career_archetypes(results, titles, drivers),
+        "fact_podium_diversity_index": lambda: marts.fact_podium_diversity_index(results),
+        "fact_fumble_index": lambda: marts.fact_fumble_index(results, drivers),
+        "fact_driver_dynasty_enhanced": lambda: dyn.fact_driver_dynasty_enhanced(titles, drivers),
+        "fact_constructor_dynasty_enhanced":
+            lambda: dyn.fact_constructor_dynasty_enhanced(titles, constructors),
+        "fact_dynasty_stability_index":
+            lambda: dyn.fact_dynasty_stability_index(titles, constructors),
+        "fact_driver_titles": lambda: dyn.fact_driver_titles(titles),
+        "fact_driver_titles_by_decade": lambda: dyn.fact_driver_titles_by_decade(titles),
+        "fact_driver_titles_ranked": lambda: dyn.fact_driver_titles_ranked(titles),
+        "fact_driver_dynasties_5yr": lambda: dyn.fact_driver_dynasties_5yr(titles),
+        "fact_driver_dynasty_summary": lambda: dyn.fact_driver_dynasty_summary(titles),
+    }
+
+
+def refresh_warehouse(spark: SparkSession, drivers: DataFrame, constructors: DataFrame,
+                      races: DataFrame, results: DataFrame, target_root: str,
+                      experiments: bool = False) -> tuple[DataFrame, list]:
+    """Rebuild staging views, dimensions, the base fact and the marts under ``target_root``.
+
+    The champions table is written first and read back, so its ten consumers
+    reuse the stored table instead of recomputing it.  Each model is replaced
+    by an overwrite.  The sixteen data tests run after the build; their rows
+    are returned so the caller can stop downstream consumers on failure
+    (``quality.require_passed``) while the built tables stay in place.
+
+    Returns ``(table_name, row_count)`` rows and the collected test rows.
+    """
+    from paddock.plans import championships as champ
+    from paddock.plans import quality, star
+
+    star.publish_staging(drivers, constructors, races, results)
+    titles_path = _join(target_root, "fact_championships")
+    overwrite(champ.fact_championships(results), titles_path)
+    titles = spark.read.parquet(titles_path)
+    builders = model_builders(drivers, constructors, races, results, titles)
+    names = DIMENSIONS + DEFAULT_MARTS + (EXPERIMENTS if experiments else [])
+    counts = []
+    for name in names:
+        path = _join(target_root, name)
+        if name != "fact_championships":
+            overwrite(builders[name](), path, PARTITIONED.get(name, ()))
+        counts.append((name, spark.read.parquet(path).count()))
+    checks = quality.check_suite(drivers, constructors, races, results).collect()
+    summary = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return summary, checks
+
+
+def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+# Incremental champions refresh ---------------------------------------------------
+
+def refresh_champions(spark: SparkSession, titles_path: str, results_after: DataFrame,
+                      new_rows: DataFrame) -> DataFrame:
+    """Bring a stored champions table up to date after a results load.
+
+    Only series seasons that gained rows are recomputed (the loaded results are
+    cut to those seasons with a semi-join before aggregating).  All-time title
+    counts are recounted over the merged table, which holds one row per series
+    season.  Only ``series_id`` partitions whose rows changed are rewritten,
+    with dynamic partition overwrite.
+    """
+    from paddock.plans import championships as champ
+
+    season = ["series_id", "season"]
+    old = spark.read.parquet(titles_path).select(
+        "series_id", "season", "decade", "driver_id", "constructor_id", "total_driver_titles",
+        "total_constructor_titles")
+    touched = new_rows.select(*season).distinct()
+    fresh = champ.fact_championships(results_after.join(touched, season, "left_semi"))
+    merged = (old.join(touched, season, "left_anti")
+              .select(*season, "decade", "driver_id", "constructor_id")
+              .unionByName(fresh.select(*season, "decade", "driver_id", "constructor_id")))
+    recounted = merged.select(
+        *season, "decade", "driver_id", "constructor_id",
+        F.when(F.col("driver_id").isNotNull(), F.count("*").over(Window.partitionBy("driver_id")))
+        .cast("bigint").alias("total_driver_titles"),
+        F.when(F.col("constructor_id").isNotNull(), F.count("*").over(Window.partitionBy("constructor_id")))
+        .cast("bigint").alias("total_constructor_titles"))
+    changed_series = (recounted.exceptAll(old).select("series_id").distinct())
+    rewrite = recounted.join(changed_series, "series_id", "left_semi")
+    # Materialise before overwriting: the new rows are derived from the table being replaced.
+    staged = _join(titles_path + "_staged", "run")
+    rewrite.write.mode("overwrite").parquet(staged)
+    (spark.read.parquet(staged).repartition("series_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("series_id").parquet(titles_path))
+    return spark.read.parquet(titles_path).select(
+        "series_id", "season", "decade", "driver_id", "constructor_id", "total_driver_titles",
+        "total_constructor_titles")

@@ -60,3 +60,11 @@ def test_fetch_outcomes_match_reference(spark):
             ok = ref.successful_attempt(attempts, ep) is not None
             want[f] = ("ok" if ok else "failed", len(attempts))
     assert got == want
+
+
+def test_incremental_refresh_equals_full_rebuild(spark):
+    from paddock.plans import championships as champ
+    root = data_root("sf0.01")
+    got = jobs.incremental_mart_refresh(spark, root)
+    full = champ.fact_championships(jobs.load_results(spark, root))
+    assert diff(got.toPandas(), full.toPandas()) is None
