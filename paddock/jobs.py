@@ -15,6 +15,8 @@ from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
 from paddock.session import scratch_path
 from paddock.sources.tables import Warehouse
+from paddock.streaming import aggregates as streams
+from paddock.streaming import results_ingest as results_stream
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -344,3 +346,36 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     appended = ingest.read_appended(spark, results_path, "race_results")
     after = w.results.unionByName(appended)
     return warehouse.refresh_champions(spark, titles_path, after, appended)
+
+
+# Streams -------------------------------------------------------------------------
+
+def stream_results_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming results load over the landed pages until caught up; returns
+    race_results after it (writes tables and a checkpoint)."""
+    w = _wh(spark, root)
+    state = scratch_path(spark, "stream-results")
+    results_stream.run_results_ingest(spark, root, w.results, state, f"{state}/_checkpoint",
+                                      glob="api_pages.parquet")
+    return results_stream.loaded_table(spark, w.results, state)
+
+
+def stream_live_standings(spark: SparkSession, root: str) -> DataFrame:
+    state = scratch_path(spark, "stream-standings")
+    streams.run_live_standings(spark, root, f"{state}/table", f"{state}/_checkpoint",
+                               glob="race_results.parquet")
+    return streams.read_standings(spark, f"{state}/table")
+
+
+def stream_race_winners(spark: SparkSession, root: str) -> DataFrame:
+    state = scratch_path(spark, "stream-winners")
+    streams.run_race_winners(spark, root, f"{state}/table", f"{state}/_checkpoint",
+                             glob="race_results.parquet")
+    return streams.read_race_winners(spark, f"{state}/table")
+
+
+def stream_page_error_counts(spark: SparkSession, root: str) -> DataFrame:
+    state = scratch_path(spark, "stream-page-errors")
+    streams.run_page_error_counts(spark, root, f"{state}/table", f"{state}/_checkpoint",
+                                  glob="api_pages.parquet")
+    return streams.read_page_error_counts(spark, f"{state}/table")

@@ -143,9 +143,25 @@ def _order(endpoint: str) -> Column:
     return F.struct("run_id", "series_id", season, "page_offset", "race_index", "result_index")
 
 
-def load(pages: DataFrame, stored: DataFrame, endpoint: str, persist: bool = False) -> Load:
-    """Validate and de-duplicate one endpoint's landed records against ``stored``."""
-    table = ENDPOINT_TABLE[endpoint]
+@dataclass
+class Validated:
+    """Records of successful attempts, typed and validated, per endpoint."""
+
+    exploded: DataFrame
+    log: DataFrame
+    success: DataFrame
+    typed: DataFrame         # every record of a successful attempt, with ``reason``
+    bad_fetches: DataFrame   # fetch_id of invalid fetches
+    valid: DataFrame         # records of valid fetches
+
+
+def validate(pages: DataFrame, endpoint: str, persist: bool = False,
+             require_complete: bool = False) -> Validated:
+    """Parse, pick successful attempts, type and validate one endpoint's records.
+
+    ``require_complete`` also requires every page before the empty one to have
+    landed, for pages that arrive over time.
+    """
     exploded = pg.explode_pages(pages, endpoint)
     if persist:
         # The parsed pages feed the page log, the attempt outcomes and the
@@ -153,16 +169,31 @@ def load(pages: DataFrame, stored: DataFrame, endpoint: str, persist: bool = Fal
         exploded = exploded.persist(StorageLevel.MEMORY_AND_DISK)
     log = pg.page_log(exploded)
     success = pg.successful_attempts(log)
+    if require_complete:
+        success = pg.complete_attempts(log, success)
     typed = TYPED[endpoint](pg.successful_records(exploded, success))
-
     bad_fetches = (typed.where(F.col("reason").isNotNull()).select("fetch_id")
                    .unionByName(success.where(~F.col("all_readable")).select("fetch_id"))
                    .distinct())
     valid = typed.join(bad_fetches, "fetch_id", "left_anti")
+    return Validated(exploded, log, success, typed, bad_fetches, valid)
+
+
+def candidates(v: Validated, endpoint: str) -> DataFrame:
+    """Valid records in the target table's columns, with ``fetch_id`` and ``_order``."""
+    columns = schemas.TABLES[ENDPOINT_TABLE[endpoint]].fieldNames()
+    return v.valid.select(*columns, "fetch_id", _order(endpoint).alias("_order"))
+
+
+def load(pages: DataFrame, stored: DataFrame, endpoint: str, persist: bool = False) -> Load:
+    """Validate and de-duplicate one endpoint's landed records against ``stored``."""
+    table = ENDPOINT_TABLE[endpoint]
+    v = validate(pages, endpoint, persist)
+    exploded, log, success, typed, bad_fetches, valid = (
+        v.exploded, v.log, v.success, v.typed, v.bad_fetches, v.valid)
     columns = schemas.TABLES[table].fieldNames()
     keys = schemas.KEYS[table]
-    candidates = valid.select(*columns, "fetch_id", _order(endpoint).alias("_order"))
-    new = insert_if_absent(candidates, stored, keys, F.col("_order"))
+    new = insert_if_absent(candidates(v, endpoint), stored, keys, F.col("_order"))
 
     all_fetches = log.select(*pg.FETCH, "fetch_id").dropDuplicates(["fetch_id"])
     processed = valid.groupBy("fetch_id").agg(F.count("*").cast("bigint").alias("processed"))

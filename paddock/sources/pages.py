@@ -47,12 +47,12 @@ def explode_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     p = pages.where(F.col("endpoint") == F.lit(endpoint))
     doc = F.from_json(F.col("body"), envelope_schema(endpoint))
     records = F.when(F.col("http_status") == 200, doc["MRData"][table][array])
-    p = p.select(*FETCH, fetch_id().alias("fetch_id"), "attempt", "page_offset", "request_url",
-                 "fetched_at", "http_status", records.alias("records"))
+    p = p.select(*FETCH, fetch_id().alias("fetch_id"), "attempt", "page_offset", "page_limit",
+                 "request_url", "fetched_at", "http_status", records.alias("records"))
     p = (p.withColumn("page_ok", (F.col("http_status") == 200) & F.col("records").isNotNull())
          .withColumn("page_empty", F.col("page_ok") & (F.size("records") == 0)))
-    meta = [*FETCH, "fetch_id", "attempt", "page_offset", "request_url", "fetched_at",
-            "http_status", "page_ok", "page_empty"]
+    meta = [*FETCH, "fetch_id", "attempt", "page_offset", "page_limit", "request_url",
+            "fetched_at", "http_status", "page_ok", "page_empty"]
     if endpoint == "results":
         races = p.select(*meta, F.posexplode_outer("records").alias("race_index", "race"))
         out = races.select(*meta, "race_index",
@@ -70,7 +70,8 @@ def page_log(exploded: DataFrame) -> DataFrame:
     """One row per distinct landed page: status, readability, emptiness and time."""
     return exploded.groupBy(*PAGE, "fetch_id", "request_url").agg(
         F.max("http_status").alias("http_status"), F.max("page_ok").alias("page_ok"),
-        F.max("page_empty").alias("page_empty"), F.max("fetched_at").alias("fetched_at"))
+        F.max("page_empty").alias("page_empty"), F.max("fetched_at").alias("fetched_at"),
+        F.max("page_limit").alias("page_limit"))
 
 
 def attempt_outcomes(log: DataFrame) -> DataFrame:
@@ -93,6 +94,23 @@ def successful_attempts(log: DataFrame) -> DataFrame:
                        (F.col("s.all_readable") == 1).alias("all_readable"))
 
 
+def complete_attempts(log: DataFrame, success: DataFrame) -> DataFrame:
+    """Successful attempts whose pages before the empty one have all landed.
+
+    Offsets step by the page limit from 0, so an attempt ending at offset
+    ``e`` is complete when it holds ``e / limit`` distinct earlier pages.
+    """
+    pages_before = (log.join(success.select("fetch_id", "attempt", "end_offset"),
+                             ["fetch_id", "attempt"])
+                    .where(F.col("page_offset") < F.col("end_offset"))
+                    .groupBy("fetch_id", "attempt")
+                    .agg(F.count_distinct("page_offset").alias("n_pages"),
+                         F.max("page_limit").alias("page_limit")))
+    s = success.join(pages_before, ["fetch_id", "attempt"], "left")
+    expected = F.col("end_offset") / F.coalesce(F.col("page_limit"), F.lit(1))
+    return s.where((F.col("end_offset") == 0) | (F.coalesce(F.col("n_pages"), F.lit(0)) == expected))
+
+
 def fetch_outcomes(log: DataFrame) -> DataFrame:
     """Per fetch: attempts, outcome ('ok' or 'failed'), last status and error pages."""
     per_fetch = log.groupBy(*FETCH, "fetch_id").agg(
