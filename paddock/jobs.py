@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analyses, ingest, insights, marts, quality, standings, star, warehouse
+from paddock.plans import (analyses, graphs, ingest, insights, marts, quality, sketches, standings,
+                           star, warehouse)
 from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
 from paddock.session import scratch_path
@@ -379,3 +380,25 @@ def stream_page_error_counts(spark: SparkSession, root: str) -> DataFrame:
     streams.run_page_error_counts(spark, root, f"{state}/table", f"{state}/_checkpoint",
                                   glob="api_pages.parquet")
     return streams.read_page_error_counts(spark, f"{state}/table")
+
+
+# Graphs, ratings and sketches ------------------------------------------------------
+
+def driver_beat_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.driver_beat_pagerank(_wh(spark, root).results)
+
+
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.driver_teammate_components(_wh(spark, root).results)
+
+
+def approx_distinct_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_drivers(_wh(spark, root).results)
+
+
+def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_points_quantiles(_wh(spark, root).results)
+
+
+def approx_top_winners(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_winners(_wh(spark, root).results)

@@ -55,3 +55,26 @@ def dense_standing(keys: Sequence[str], score: str | Column) -> Column:
     """Gapless rank within ``keys`` by descending score, as bigint."""
     w = Window.partitionBy(*keys).orderBy(_c(score).desc_nulls_last())
     return F.dense_rank().over(w).cast("bigint")
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number the rows of ``df`` 1..n in ``order`` without sending them through one task.
+
+    Rows are range-partitioned by the order (balanced partitions), numbered
+    within their partition, and offset by the sizes of the earlier partitions
+    (a window over one row per partition).  The partitioned rows are
+    checkpointed first so both uses see the same partitioning.
+    """
+    from paddock.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    parted = (df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sizes = parted.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    return (parted.join(offsets, "_pid")
+            .withColumn(name, (within + F.col("_offset")).cast("bigint"))
+            .drop("_pid", "_offset"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 # Packages whose folders hold ``<job>.sql`` files next to the job's code.
-PACKAGES = ["paddock.plans", "paddock.streaming", "paddock.models"]
+PACKAGES = ["paddock.plans", "paddock.streaming"]
 
 
 def _files() -> dict:
