@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import (analyses, graphs, ingest, insights, marts, quality, sketches, standings,
-                           star, warehouse)
+from paddock.plans import (analyses, graphs, ingest, insights, marts, quality, ratings, sketches,
+                           standings, star, warehouse)
 from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
 from paddock.session import scratch_path
@@ -402,3 +402,11 @@ def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_winners(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_top_winners(_wh(spark, root).results)
+
+
+def driver_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.driver_elo_ratings(_wh(spark, root).results)
+
+
+def driver_strength_bradley_terry(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.driver_strength_bradley_terry(_wh(spark, root).results)
