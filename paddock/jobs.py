@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import (analyses, graphs, ingest, insights, marts, quality, ratings, sketches,
-                           standings, star, warehouse)
+from paddock.plans import (analyses, graphs, ingest, insights, learning, marts, quality, ratings,
+                           sketches, standings, star, warehouse)
 from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
 from paddock.session import scratch_path
@@ -410,3 +410,20 @@ def driver_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_strength_bradley_terry(spark: SparkSession, root: str) -> DataFrame:
     return ratings.driver_strength_bradley_terry(_wh(spark, root).results)
+
+
+# Learned models ----------------------------------------------------------------------
+
+def dnf_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return learning.dnf_risk_model(w.results, w.races, w.drivers)
+
+
+def podium_predictor(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return learning.podium_predictor(w.results, w.races, w.drivers)
+
+
+def driver_career_clusters(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return learning.driver_career_clusters(w.results, champ.fact_championships(w.results))
