@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def model_builders(drivers: DataFrame, constructors: DataFrame, races: DataFrame
 
 def refresh_warehouse(spark: SparkSession, drivers: DataFrame, constructors: DataFrame,
                       races: DataFrame, results: DataFrame, target_root: str,
-                      experiments: bool = False) -> tuple[DataFrame, list]:
+                      experiments: bool = False, parallel_models: int = 4) -> tuple[DataFrame, list]:
     """Rebuild staging views, dimensions, the base fact and the marts under ``target_root``.
 
     The champions table is written first and read back, so its ten consumers
@@ -117,12 +118,17 @@ def refresh_warehouse(spark: SparkSession, drivers: DataFrame, constructors: Dat
     titles = spark.read.parquet(titles_path)
     builders = model_builders(drivers, constructors, races, results, titles)
     names = DIMENSIONS + DEFAULT_MARTS + (EXPERIMENTS if experiments else [])
-    counts = []
-    for name in names:
+
+    def build(name: str) -> tuple[str, int]:
         path = _join(target_root, name)
         if name != "fact_championships":
             overwrite(builders[name](), path, PARTITIONED.get(name, ()))
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # Models are independent once the champions table is stored, so several
+    # build at once; the scheduler shares the executors between their jobs.
+    with ThreadPoolExecutor(max_workers=parallel_models) as pool:
+        counts = list(pool.map(build, names))
     checks = quality.check_suite(drivers, constructors, races, results).collect()
     summary = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return summary, checks
@@ -174,3 +180,27 @@ def refresh_champions(spark: SparkSession, titles_path: str, results_after: Data
     return spark.read.parquet(titles_path).select(
         "series_id", "season", "decade", "driver_id", "constructor_id", "total_driver_titles",
         "total_constructor_titles")
+
+
+def export_marts_jdbc(spark: SparkSession, built_root: str, url: str, properties: dict,
+                      schema: str | None = None, experiments: bool = False) -> list[str]:
+    """Copy the built dimensions, base fact and marts from ``built_root`` to a database."""
+    from paddock.sources import jdbc
+
+    names = DIMENSIONS + DEFAULT_MARTS + (EXPERIMENTS if experiments else [])
+    tables = {n: spark.read.parquet(_join(built_root, n)) for n in names}
+    return jdbc.export_tables(tables, url, properties, schema)
+
+
+def read_dimensions_jdbc(spark: SparkSession, url: str, properties: dict, parts: int = 4,
+                         schema: str | None = None) -> dict[str, DataFrame]:
+    """Read the three dimensions back from a database, split into parallel scans by key."""
+    from paddock.sources import jdbc
+
+    keys = {"dim_drivers": "driver_id", "dim_constructors": "constructor_id", "dim_races": "race_id"}
+    out = {}
+    for name, key in keys.items():
+        table = f"{schema}.{name}" if schema else name
+        out[name] = jdbc.read_table(spark, url, table, properties,
+                                    predicates=jdbc.hash_predicates(key, parts))
+    return out
