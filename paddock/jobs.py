@@ -14,7 +14,7 @@ from paddock.plans import (analyses, graphs, ingest, insights, learning, marts,
                            sketches, standings, star, warehouse)
 from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
-from paddock.session import scratch_path
+from paddock.session import scratch_path, shared_dir
 from paddock.sources.tables import Warehouse
 from paddock.streaming import aggregates as streams
 from paddock.streaming import results_ingest as results_stream
@@ -292,14 +292,25 @@ def ingest_all(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _materialised(df: DataFrame, loads) -> DataFrame:
+    """Checkpoint a small result built from persisted parsed pages, then release them."""
+    shared_dir(df.sparkSession)
+    out = df.checkpoint(eager=True)
+    for ld in loads:
+        ld.release()
+    return out
+
+
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch of every endpoint: outcome, records processed and rows inserted."""
     w = _wh(spark, root)
-    loads = ingest.load_all(w.pages, {t: w.table(t) for t in ingest.ENDPOINT_TABLE.values()})
+    loads = ingest.load_all(w.pages, {t: w.table(t) for t in ingest.ENDPOINT_TABLE.values()},
+                            persist=True)
     parts = [ld.fetches for ld in loads.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return _materialised(out, loads.values())
 
 
 def envelope_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -312,12 +323,14 @@ def season_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return ingest.quarantined_records(w.pages, w.results)
+    ld = ingest.load(w.pages, w.results, "results", persist=True)
+    return _materialised(ingest.quarantined_records(ld), [ld])
 
 
 def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return ingest.ignored_corrections(w.pages, w.results)
+    ld = ingest.load(w.pages, w.results, "results", persist=True)
+    return _materialised(ingest.ignored_corrections(ld, w.results), [ld])
 
 
 # Warehouse refresh ---------------------------------------------------------------

@@ -259,20 +259,21 @@ def season_fetch_outcomes(pages: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def quarantined_records(pages: DataFrame, stored_results: DataFrame) -> DataFrame:
-    q = load(pages, stored_results, "results").quarantine
+def quarantined_records(results_load: Load) -> DataFrame:
+    """Invalid records of successful results fetches, with the reason."""
+    q = results_load.quarantine
     return q.select("run_id", "series_id", "season", "page_offset",
                     F.col("race_index").cast("int"), F.col("result_index").cast("int"),
                     F.col("record_id").alias("driver_id"), "reason")
 
 
-def ignored_corrections(pages: DataFrame, stored_results: DataFrame) -> DataFrame:
+def ignored_corrections(results_load: Load, stored_results: DataFrame) -> DataFrame:
     """Fetched results that differ from the stored row with the same key.
 
     Within a run the first arrival per key is the fetched value; keys absent
     from the stored table give no row.
     """
-    valid = load(pages, stored_results, "results").valid
+    valid = results_load.valid
     per_run = valid.groupBy("run_id", "race_id", "driver_id").agg(
         F.min_by(F.struct("points", "position", "constructor_id"), _order("results")).alias("f"))
     stored = stored_results.select(

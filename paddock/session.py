@@ -36,6 +36,14 @@ def build_session(master: str | None = None, app_name: str = "paddock",
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and intermediate tables.
 
@@ -43,21 +51,21 @@ def shared_dir(spark: SparkSession) -> str:
     without that setting (a laptop or a test) gets a fresh private folder,
     which is then registered as the checkpoint directory as well.
     """
+    sc = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    if not configured and sc is not None:
+        configured = sc.getCheckpointDir()
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc is not None and sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder on shared storage; "
             "jobs write checkpoints and intermediate tables there")
     local = tempfile.mkdtemp(prefix="paddock-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
