@@ -74,3 +74,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = shared_dir(spark)
     return os.path.join(base, "paddock", f"{name}-{uuid.uuid4().hex}") if "://" not in base \
         else f"{base}/paddock/{name}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df):
+    """Materialise ``df`` into the shared checkpoint folder and drop its lineage.
+
+    Used between rounds of iterative jobs and for results read more than once,
+    so a lost executor recomputes from the last checkpoint, never from the
+    start.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
