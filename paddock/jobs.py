@@ -440,3 +440,8 @@ def podium_predictor(spark: SparkSession, root: str) -> DataFrame:
 def driver_career_clusters(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return learning.driver_career_clusters(w.results, champ.fact_championships(w.results))
+
+
+def points_system_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Points scale used by each series season, per classified position."""
+    return insights.points_system_by_season(_wh(spark, root).results)

@@ -226,3 +226,18 @@ def title_clinch_round(results: DataFrame) -> DataFrame:
     out = n_rounds.join(first_clinch, SEASON, "left")
     return out.select(*SEASON, "leader_driver_id", F.col("clinch_round").cast("int"),
                       F.col("rounds").cast("bigint"))
+
+
+def points_system_by_season(results: DataFrame) -> DataFrame:
+    """The points scale each series used per season: for every classified position,
+    how many results it had, its most common points value (ties to the larger
+    value) and how many different values occurred (halved races and shared drives
+    show up as extra values)."""
+    per_value = results.where(F.col("position").isNotNull()).groupBy(
+        *SEASON, "position", "points").agg(F.count("*").alias("n"))
+    out = per_value.groupBy(*SEASON, "position").agg(
+        F.sum("n").cast("bigint").alias("results"),
+        F.max_by("points", F.struct("n", "points")).alias("typical_points"),
+        F.count("points").cast("bigint").alias("distinct_values"))
+    return out.select(*SEASON, F.col("position").cast("int"), "results", "typical_points",
+                      "distinct_values")
