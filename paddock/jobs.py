@@ -2,8 +2,10 @@
 
 ``root`` is a warehouse folder holding ``drivers``, ``constructors``,
 ``races``, ``race_results`` and ``api_pages`` as Parquet.  Each function reads
-the tables it needs and returns the job's result without triggering an action,
-except jobs that write tables or run streams, which say so.
+the tables it needs and returns the job's result.  Plain reports stay lazy;
+loads, refreshes and streams write under the shared folder when called, and
+iterative or learned jobs (ratings, graphs, models) run their rounds or fit
+when called and return the final result.
 """
 
 from __future__ import annotations

@@ -60,8 +60,14 @@ def test_race_winners_late_rows(spark, scratch):
 def test_results_ingest_stream_equals_batch_load(spark, scratch):
     root = data_root("sf0.01")
     w = Warehouse(spark, root)
-    src = _split(spark, w.pages, 3, os.path.join(scratch, "pages"))
+    src = os.path.join(scratch, "pages")
+    first, later = w.pages.randomSplit([0.6, 0.4], seed=5)
+    _split(spark, first, 2, src)
     state = os.path.join(scratch, "ingest")
+    results_ingest.run_results_ingest(spark, src, w.results, state, os.path.join(state, "_ck"),
+                                      files_per_trigger=1)
+    # The stream stops; the rest of the pages land; it restarts from its checkpoint.
+    _split(spark, later, 2, src)
     results_ingest.run_results_ingest(spark, src, w.results, state, os.path.join(state, "_ck"),
                                       files_per_trigger=1)
     got = results_ingest.loaded_table(spark, w.results, state).toPandas()
