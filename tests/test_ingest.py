@@ -6,7 +6,7 @@ import pytest
 from paddock import jobs
 from paddock.plans import ingest
 from paddock.sources.tables import Warehouse
-from tests import reference_loads as ref
+from tests import python_load_rules as ref
 from tests.compare import data_root, diff
 
 ENDPOINTS = ["results", "races", "drivers", "constructors"]
@@ -18,7 +18,7 @@ def _pdf(spark, root, table):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("endpoint", ENDPOINTS)
-def test_load_matches_reference(spark, scale, endpoint):
+def test_load_matches_python_rules(spark, scale, endpoint):
     root = data_root(scale)
     table = ingest.ENDPOINT_TABLE[endpoint]
     w = Warehouse(spark, root)
@@ -48,7 +48,7 @@ def test_load_results_job_appends_and_is_idempotent(spark):
     assert stored.exceptAll(after).count() == 0
 
 
-def test_fetch_outcomes_match_reference(spark):
+def test_fetch_outcomes_match_python_rules(spark):
     root = data_root("sf0.01")
     w = Warehouse(spark, root)
     pages = w.pages.toPandas()
