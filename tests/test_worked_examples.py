@@ -42,3 +42,39 @@ def test_teammates_ahead_counts(spark):
     got = [(r.driver_a, r.driver_b, r.races_together, r.a_ahead, r.b_ahead)
            for r in standings.teammate_head_to_head(_df(spark, rows)).collect()]
     assert got == [("a", "b", 2, 1, 1)]
+
+
+def _titles(spark):
+    # Made-up title history, each id both driver and constructor champion:
+    # p wins 1967-1969, 1975-1978 and 1990; q wins 1970-1971; r wins 1972.
+    years = {"p": [1967, 1968, 1969, 1975, 1976, 1977, 1978, 1990], "q": [1970, 1971], "r": [1972]}
+    rows = [("s", y, y - y % 10, k, k, len(v), len(v)) for k, v in years.items() for y in v]
+    return spark.createDataFrame(rows, "series_id string, season int, decade int, driver_id string, "
+                                       "constructor_id string, total_driver_titles bigint, "
+                                       "total_constructor_titles bigint")
+
+
+def test_dynasty_marts_on_a_title_history(spark):
+    from paddock.plans import dynasties as dyn
+    titles = _titles(spark)
+    no_drivers = spark.createDataFrame([], schemas.DRIVERS)
+    no_teams = spark.createDataFrame([], schemas.CONSTRUCTORS)
+    m10 = {r.driver_id: (r.number_of_dynasties, r.total_dynasty_years, r.longest_streak,
+                         r.first_dynasty_start, r.last_dynasty_end, r.longest_streak_scaled,
+                         r.dynasty_midpoint, r.era_group, r.dynasty_strength_score)
+           for r in dyn.fact_driver_dynasty_enhanced(titles, no_drivers).collect()}
+    assert m10 == {"p": (2, 7, 4, 1967, 1978, 400.0, 1972, "Turbo Era", 18),
+                   "q": (1, 2, 2, 1970, 1971, 100.0, 1970, "Turbo Era", 6)}
+    m11 = {r.constructor_id: (r.first_dynasty_end, r.dynasty_midpoint, r.longest_streak_scaled,
+                              r.era_group)
+           for r in dyn.fact_constructor_dynasty_enhanced(titles, no_teams).collect()}
+    assert list(m11) == ["p"]
+    assert m11["p"][0] == 1969 and abs(m11["p"][1] - 13810 / 7) < 1e-9
+    assert m11["p"][2:] == (560.0, "Turbo Era")
+    m12 = {r.constructor_id: (r.total_titles, r.number_of_dynasties, r.longest_streak,
+                              r.avg_gap_between_titles, r.longest_gap, r.dynasty_stability_index)
+           for r in dyn.fact_dynasty_stability_index(titles, no_teams).collect()}
+    assert m12["p"][:3] == (8, 3, 4) and abs(m12["p"][3] - 23 / 7) < 1e-9
+    assert m12["p"][4:] == (12, 10.70)
+    assert m12["q"] == (2, 1, 2, 1.0, 1, 4.39)
+    assert m12["r"] == (1, 1, 1, None, None, None)
