@@ -68,3 +68,41 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     got = jobs.incremental_mart_refresh(spark, root)
     full = champ.fact_championships(jobs.load_results(spark, root))
     assert diff(got.toPandas(), full.toPandas()) is None
+
+
+def _pages_df(spark, pages):
+    import datetime
+    t = datetime.datetime(2025, 10, 6, 12, 0, 0)
+    rows = [("r1", f"/api/{s}/{y}/results.json?limit=100&offset={o}", "results", s, y, 1, o, 100, t,
+             200, body) for s, y, o, body in pages]
+    return spark.createDataFrame(rows, ingest.schemas.API_PAGES)
+
+
+def test_invalid_records_void_their_fetch(spark):
+    import json
+    from paddock import schemas
+
+    def body(results):
+        # Made-up page: one race with the given result records.
+        return json.dumps({"MRData": {"RaceTable": {"Races": [
+            {"round": "1", "Results": results}]}}})
+    empty = json.dumps({"MRData": {"RaceTable": {"Races": []}}})
+    ok = {"position": "1", "points": "9", "Driver": {"driverId": "a"},
+          "Constructor": {"constructorId": "x"}}
+    retired = {**ok, "position": "R"}
+    no_team = {k: v for k, v in ok.items() if k != "Constructor"}
+    pages = _pages_df(spark, [
+        ("good", 2000, 0, body([ok])), ("good", 2000, 100, empty),
+        ("bad_pos", 2000, 0, body([ok, retired])), ("bad_pos", 2000, 100, empty),
+        ("no_team", 2000, 0, body([no_team])), ("no_team", 2000, 100, empty),
+        ("garbled", 2000, 0, "{not json"), ("garbled", 2000, 100, empty),
+    ])
+    stored = spark.createDataFrame([], schemas.RACE_RESULTS)
+    result = ingest.load(pages, stored, "results")
+    assert [(r.series_id, r.driver_id) for r in result.new_rows.collect()] == [("good", "a")]
+    outcome = {r.series_id: (r.outcome, r.processed, r.inserted) for r in result.fetches.collect()}
+    assert outcome == {"good": ("loaded", 1, 1), "bad_pos": ("invalid", 0, 0),
+                       "no_team": ("invalid", 0, 0), "garbled": ("invalid", 0, 0)}
+    reasons = {(r.series_id, r.result_index, r.reason)
+               for r in ingest.quarantined_records(result).collect()}
+    assert reasons == {("bad_pos", 1, "bad_number"), ("no_team", 0, "missing_field")}
