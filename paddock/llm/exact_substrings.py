@@ -9,10 +9,13 @@ one passage.
 
 1. Passages are counted by their gram.  A gram that occurs once holds nothing
    repeated.  What repeats is marked in bit maps of bounded size.
-2. Passages that repeat whole are settled by an aggregate: all but the first go.
-3. Passages that share a gram but differ are gathered in shards.  Each shard is
-   sorted as a suffix array by Larsson-Sadakane refinement, common prefixes
-   follow from Kasai's lemma, and shards are merged by binary search.
+2. Among the rows of one batch, passages that repeat whole are settled on the
+   spot: all but the first go.  Only the first travels on, so a passage that
+   very many documents share sends one row per batch.
+3. Passages with the same gram meet in one bucket.  Whole repeats are settled
+   again; those that differ are cut into shards, each sorted as a suffix array
+   by Larsson-Sadakane refinement, with common prefixes by Kasai's lemma, and
+   the shards are merged by binary search.
 4. Each document is cleaned of the bytes its repeated places cover.
 """
 
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +38,8 @@ WINDOW = LENGTH - GRAM + 1
 #: Bit maps have at most 2 ** this many bits (16 MB each); fuller maps let more passages through, never fewer.
 MAP_BITS = 27
 SHARD_BYTES = 1 << 20
-BUCKET_ROWS = 40_000
+#: Repeated passages per bucket, on average.
+BUCKET_PASSAGES = 100_000
 
 
 def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -76,11 +81,21 @@ def passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each gram with up to two different passages of a batch; a gram seen again in one passage comes twice."""
     for batch in batches:
-        for piece in byte_slices(batch.column(0)):
-            gram, whole, *_ = passages(piece.data, piece.bounds)
-            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64))],
-                                             names=["gram", "whole"])
+        found = [passages(piece.data, piece.bounds)[:2] for piece in byte_slices(batch.column(0))]
+        if not found:
+            continue
+        gram, whole = (np.concatenate(part) for part in zip(*found))
+        order = np.lexsort((whole, gram))
+        gram, whole = gram[order], whole[order]
+        first = np.ones(len(gram), dtype=bool)
+        first[1:] = gram[1:] != gram[:-1]
+        last = np.append(first[1:], True)[:len(gram)]
+        keep = first | last  # the smallest and the largest passage hash of the gram
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(gram[keep].view(np.int64)), pa.array((whole[keep] >> U(32)).astype(np.uint32).view(np.int32))],
+            names=["gram", "whole"])
 
 
 def _bit_map(grams: DataFrame, bits: int) -> np.ndarray:
@@ -100,22 +115,56 @@ def _marked(words: np.ndarray, gram: np.ndarray) -> np.ndarray:
     return (words[(place >> U(6)).astype(np.int64)] >> (place & U(63))) & U(1) == 1
 
 
+def _runs(row: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join stretches of places that follow each other in the same row."""
+    order = np.lexsort((start, row))
+    row, start, n = row[order], start[order], n[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (start[1:] != (start + n)[:-1])
+    at = np.flatnonzero(new)
+    total = np.cumsum(n)
+    ends = np.append(at[1:], len(row)) - 1
+    return row[at], start[at], total[ends] - total[at] + n[at] if len(at) else n[:0]
+
+
+def _later(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by all keys, the last first, and whether each is not the first of its last two keys."""
+    order = np.lexsort(keys)
+    a, b = keys[-1][order], keys[-2][order]
+    later = np.zeros(len(order), dtype=bool)
+    later[1:] = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+    return order, later
+
+
 def _repeated(again: np.ndarray, varied: np.ndarray):
-    """Passages whose gram repeats; with their bytes where they vary."""
+    """Passages whose gram repeats, with their bytes where they vary; runs already known to repeat have no gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in byte_slices(batch.column(1)):
+            found, pieces = [], list(byte_slices(batch.column(1)))
+            for k, piece in enumerate(pieces):
                 gram, whole, rows, starts, n = passages(piece.data, piece.bounds)
-                keep = np.flatnonzero(_marked(again, gram))
-                gram, whole, rows, starts, n = gram[keep], whole[keep], rows[keep], starts[keep], n[keep]
-                raw = piece.data.tobytes()
-                text = [raw[s:s + k + LENGTH - 1] if v else None
-                        for s, k, v in zip(starts.tolist(), n.tolist(), _marked(varied, gram).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)),
-                     batch.column(0).take(pa.array(piece.first + rows)),
-                     pa.array((starts - piece.bounds[rows]).astype(np.int64)), pa.array(n.astype(np.int32)),
-                     pa.array(text, pa.binary())], names=["gram", "whole", "id", "start", "n", "text"])
+                keep = _marked(again, gram)
+                found.append((gram[keep], whole[keep], piece.first + rows[keep],
+                              (starts - piece.bounds[rows])[keep], n[keep], starts[keep], np.full(keep.sum(), k)))
+            if not found:
+                continue
+            gram, whole, row, start, n, local, k = (np.concatenate(part) for part in zip(*found))
+            ids = np.asarray(batch.column(0))
+            order, later = _later(start, ids[row], whole, gram)
+            first, rest = order[~later], order[later]
+            known_row, known_start, known_n = _runs(row[rest], start[rest], n[rest])
+            text = [pieces[p].data[s:s + size].tobytes() if v else None for p, s, size, v in zip(
+                k[first].tolist(), local[first].tolist(), (n[first] + LENGTH - 1).tolist(),
+                _marked(varied, gram[first]).tolist())]
+            none = pa.nulls(len(known_row), pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                pa.concat_arrays([pa.array(gram[first].view(np.int64)), none]),
+                pa.concat_arrays([pa.array(whole[first].view(np.int64)), none]),
+                pa.array(ids[np.concatenate([row[first], known_row])]),
+                pa.array(np.concatenate([start[first], known_start])),
+                pa.array(np.concatenate([n[first], known_n])),
+                pa.concat_arrays([pa.array(text, pa.binary()), pa.nulls(len(known_row), pa.binary())])],
+                names=["gram", "whole", "id", "start", "n", "text"])
     return run
 
 
@@ -213,15 +262,29 @@ def _shard(text: list[bytes], first: np.ndarray, n: np.ndarray) -> tuple[np.ndar
     return first + passage[whole], offset[whole], string[whole]
 
 
-def _repeats_in_bucket(table: pa.Table) -> pa.Table:
-    """Places of varied passages whose string occurs earlier in another passage, or earlier in the same."""
-    ids, starts = np.asarray(table["id"]), np.asarray(table["start"])
-    n, text = np.asarray(table["n"]).astype(np.int64), table["text"].to_pylist()
-    by = np.argsort(np.asarray(table["gram"]), kind="stable")
-    ids, starts, n, text = ids[by], starts[by], n[by], [text[i] for i in by]
+def _settle(table: pa.Table) -> pa.Table:
+    """Places of a bucket whose string starts earlier elsewhere, in runs."""
+    known = table.filter(pc.is_null(table["gram"]))
+    table = table.filter(pc.is_valid(table["gram"]))
+    gram, whole, ids, starts, n = (np.asarray(table[c]) for c in ("gram", "whole", "id", "start", "n"))
+    order, later = _later(starts, ids, whole, gram)
+    rest = order[later]
+    found = [(np.asarray(known["id"]), np.asarray(known["start"]), np.asarray(known["n"])),
+             (ids[rest], starts[rest], n[rest])]
+    text = table["text"].take(pa.array(order[~later]))
+    varied = np.asarray(pc.is_valid(text))
+    if varied.any():
+        first = order[~later][varied]
+        found.append(_partial_repeats(ids[first], starts[first], n[first], text.drop_null().to_pylist()))
+    ids, starts, n = _runs(*(np.concatenate(part) for part in zip(*found)))
+    return pa.table({"id": ids, "start": starts, "n": n})
+
+
+def _partial_repeats(ids: np.ndarray, starts: np.ndarray, n: np.ndarray, text: list[bytes]):
+    """Single places in differing passages whose string starts earlier in one of them."""
     sizes = np.cumsum(n + LENGTH - 1)
     cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1], SHARD_BYTES)))
-    runs = [_shard(text[a:b], a, n[a:b]) for a, b in zip(cuts, np.append(cuts[1:], len(n))) if b > a]
+    runs = [_shard(text[a:b], a, n[a:b]) for a, b in zip(cuts, np.append(cuts[1:], len(n)))]
     found_passage, found_offset = [], []
     seen = np.empty(0, dtype=U), np.empty(0, np.int64), np.empty(0, np.int64)
     for passage, offset, string in runs:
@@ -234,13 +297,7 @@ def _repeats_in_bucket(table: pa.Table) -> pa.Table:
         if len(runs) > 1:
             seen = _merge(seen, passage[first], offset[first], ids, starts, text, found_passage, found_offset)
     passage, offset = np.concatenate(found_passage), np.concatenate(found_offset)
-    order = np.lexsort((offset, passage))
-    passage, offset = passage[order], offset[order]
-    new = np.ones(len(passage), dtype=bool)
-    new[1:] = (passage[1:] != passage[:-1]) | (offset[1:] != offset[:-1] + 1)
-    at = np.flatnonzero(new)
-    return pa.table({"id": pa.array(ids[passage[at]]), "start": pa.array(starts[passage[at]] + offset[at]),
-                     "n": pa.array(np.diff(np.append(at, len(passage))).astype(np.int32))})
+    return ids[passage], starts[passage] + offset, np.ones(len(passage), dtype=np.int64)
 
 
 def _merge(seen, passage, offset, ids, starts, text, found_passage, found_offset):
@@ -298,22 +355,17 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_places(docs: DataFrame) -> DataFrame:
     """Runs of places (id, start, n) whose ``LENGTH`` bytes start earlier too, for rows (id, text)."""
     counted = checkpoint(
-        docs.select("text").mapInArrow(_keys, "gram long, whole long").groupBy("gram")
+        docs.select("text").mapInArrow(_keys, "gram long, whole int").repartition("gram").groupBy("gram")
         .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-        .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("varied")))
-    bits = min(MAP_BITS, max(12, (32 * counted.count()).bit_length()))
+        .where("n > 1").select("gram", "n", (F.col("low") != F.col("high")).alias("varied")))
+    grams, rows = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    bits = min(MAP_BITS, max(12, (32 * grams).bit_length()))
     again, varied = _bit_map(counted, bits), _bit_map(counted.where("varied"), bits)
-    found = checkpoint(docs.mapInArrow(
-        _repeated(again, varied), "gram long, whole long, id long, start long, n int, text binary")
-        .withColumn("place", F.col("id").cast("decimal(20,0)") * F.lit(1 << 40) + F.col("start")))
-    firsts = found.groupBy("gram", "whole").agg(F.min("place").alias("first"), F.count("*").alias("times"))
-    later = (found.select("gram", "whole", "id", "start", "n", "place")
-             .join(firsts.where("times > 1"), ["gram", "whole"]).where("place > first").select("id", "start", "n"))
-    buckets = max(1, -(-found.where("text is not null").count() // BUCKET_ROWS))
-    partly = (found.where("text is not null").join(firsts, ["gram", "whole"]).where("place = first")
-              .select(F.pmod("gram", F.lit(buckets)).alias("bucket"), "gram", "id", "start", "n", "text")
-              .groupBy("bucket").applyInArrow(_repeats_in_bucket, "id long, start long, n int"))
-    return later.unionByName(partly)
+    found = docs.mapInArrow(_repeated(again, varied),
+                            "gram long, whole long, id long, start long, n long, text binary")
+    buckets = F.lit(1 + rows // BUCKET_PASSAGES)
+    return (found.withColumn("bucket", F.pmod(F.coalesce("gram", F.xxhash64("id", "start")), buckets))
+            .groupBy("bucket").applyInArrow(_settle, "id long, start long, n long"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
