@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import U, SubstringHasher, byte_slices
@@ -42,7 +42,7 @@ SHARD_BYTES = 1 << 20
 BUCKET_PASSAGES = 100_000
 
 
-def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` neighbours, from running minima of blocks."""
     n = len(x) - width + 1
     padded = np.concatenate([x, np.full(-len(x) % width, np.iinfo(x.dtype).max, dtype=x.dtype)]).reshape(-1, width)
@@ -62,7 +62,7 @@ def passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     hashes = SubstringHasher(data)
     gram = hashes.every(GRAM)
     tagged = (gram & U(0xFFFFFFFF00000000)) | np.arange(len(gram), dtype=U)
-    lowest = (_sliding_minimum(tagged, WINDOW) & U(0xFFFFFFFF)).astype(np.int64)
+    lowest = (sliding_minimum(tagged, WINDOW) & U(0xFFFFFFFF)).astype(np.int64)
     first = np.ones(len(lowest), dtype=bool)
     first[1:] = lowest[1:] != lowest[:-1]
     # Strings do not cross documents: places close to an end are taken out.
@@ -391,3 +391,8 @@ def digest(cleaned: DataFrame) -> DataFrame:
     """The kept bytes replaced by their SHA-256."""
     return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
+
+
+def readable(kept: Column) -> Column:
+    """Kept bytes as text, without the parts of characters that a removal cut through."""
+    return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))

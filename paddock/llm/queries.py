@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (decontamination, exact_substrings, language_id, near_duplicates, source_mix,
-                         token_count, url_filter, vector_search)
+from paddock.llm import (decontamination, exact_substrings, fuzzy_passages, language_id, near_duplicates,
+                         page_text, source_mix, token_count, url_filter, vector_search)
 from paddock.llm.tables import read
 
 #: Rules on hosts and path starts: (host, path, verdict).
@@ -65,3 +65,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses when 100-byte strings seen before are removed."""
     return exact_substrings.digest(exact_substrings.remove_repeats(read(spark, root, "documents")))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, small changes allowed."""
+    return fuzzy_passages.fuzzy_passages(read(spark, root, "documents"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(read(spark, root, "pages"))
