@@ -154,7 +154,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     same = F.when(F.col("text").isNotNull(), F.sha2("text", 256)).otherwise(F.concat(F.lit("null "), "id"))
     members = checkpoint(slim.select("id", same.alias("content")))
-    firsts = members.groupBy("content").agg(F.min("id").alias("first"))
+    # Kept apart, so that the last join can split a text with very many copies.
+    firsts = checkpoint(members.groupBy("content").agg(F.min("id").alias("first")))
     signed = checkpoint(slim.mapInArrow(_sign, "id long, bands array<long>, signature binary")
                         .join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
     bands = signed.select("id", F.explode("bands").alias("band"))
