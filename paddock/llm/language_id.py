@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import byte_slices
+from paddock.llm.tables import checkpoint
 
 ORDER = 4
 TRAINING_DOCUMENTS = 400  # about so many texts per language
@@ -83,11 +84,15 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn(sample: DataFrame) -> ContextTrees:
     """Train on rows of (lang, text); counting runs in Spark, the frozen trees come to the driver.
 
-    The trees' size follows the sample, which the caller bounds.
+    Only counts of contexts seen often enough leave Spark.  Their number follows
+    the sample, which the caller bounds.
     """
-    counts = (sample.mapInPandas(_count, "lang string, width int, gram long, n long")
-              .groupBy("lang", "width", "gram").agg(F.sum("n").alias("n")).toPandas())
-    return _freeze(counts)
+    counts = checkpoint(sample.mapInPandas(_count, "lang string, width int, gram long, n long")
+                        .groupBy("lang", "width", "gram").agg(F.sum("n").alias("n"))
+                        .withColumn("context", F.shiftright("gram", 8)))
+    often = (counts.groupBy("width", "context").agg(F.sum("n").alias("total"))
+             .where((F.col("total") >= LEAST_CONTEXT) | (F.col("width") == 0)).drop("total"))
+    return _freeze(counts.join(often, ["width", "context"]).select("lang", "width", "gram", "n").toPandas())
 
 
 def _freeze(counts: pd.DataFrame) -> ContextTrees:
