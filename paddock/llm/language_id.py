@@ -26,7 +26,7 @@ from paddock.llm.tables import checkpoint
 
 ORDER = 4
 TRAINING_DOCUMENTS = 400  # about so many texts per language
-LEAST_CONTEXT = 32  # a context seen less often than this is left to shorter ones
+LEAST_CONTEXT = 128  # a context seen less often than this is left to shorter ones
 UNKNOWN = "und"
 #: Separates texts; no UTF-8 text holds this byte, so no context reaches across it.
 _GAP = 0xFF
@@ -113,9 +113,8 @@ def _freeze(counts: pd.DataFrame) -> ContextTrees:
     live = int(first[-1])
     # Nodes beyond ``live`` are dead ends: the walk stays there once a longer context is missing.
     child = np.tile(np.arange(live, dtype=np.int32)[:, None] + live, (2, width))
-    bits = np.empty((live, width, len(languages)), dtype=np.float32)
     uniform = 1.0 / 256
-    chance = np.full((live, width, len(languages)), uniform)
+    chance = np.full((live, width, len(languages)), uniform, dtype=np.float32)
     for order in range(ORDER + 1):
         grams, nodes = contexts[order], np.arange(first[order], first[order + 1])
         if order:
@@ -127,15 +126,14 @@ def _freeze(counts: pd.DataFrame) -> ContextTrees:
         at = np.searchsorted(grams, rows["context"])
         known = (at < len(grams)) & (grams[np.minimum(at, len(grams) - 1)] == rows["context"]) if len(grams) else at < 0
         rows, at = rows[known], at[known]
-        n = np.zeros((len(grams), width, len(languages)))
+        n = np.zeros((len(grams), width, len(languages)), dtype=np.float32)
         n[at, rows["symbol"], np.searchsorted(languages, rows["lang"])] = rows["n"]
         total, kinds = n.sum(axis=1, keepdims=True), (n > 0).sum(axis=1, keepdims=True)
         # The escape is as likely as the number of different bytes seen here suggests.
         with np.errstate(invalid="ignore", divide="ignore"):
             mixed = (n + kinds * chance[nodes]) / (total + kinds)
         chance[nodes] = np.where(total > 0, mixed, chance[nodes])
-    np.negative(np.log2(chance), out=bits, casting="same_kind")
-    return ContextTrees(languages, symbols, child, bits)
+    return ContextTrees(languages, symbols, child, -np.log2(chance))
 
 
 def training_sample(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, id_col: str = "doc_id",
