@@ -10,6 +10,8 @@ when called and return the final result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (analyses, graphs, ingest, insights, learning, marts, quality, ratings,
@@ -173,6 +175,10 @@ def constructor_season_standings(spark: SparkSession, root: str) -> DataFrame:
     return standings.constructor_season_standings(_wh(spark, root).results)
 
 
+def driver_form_trend(spark: SparkSession, root: str) -> DataFrame:
+    return standings.driver_form_trend(_wh(spark, root).results)
+
+
 def driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return standings.driver_career_summary(w.results, w.drivers)
@@ -258,7 +264,10 @@ def nationality_season_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_and_commit(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
     """Load one endpoint, append its new rows to a copy-on-write location of the
-    table under the shared folder, and return the table after the load."""
+    table under the shared folder, and return the table after the load.
+
+    For a warehouse that later runs go on from, use ``warehouse_run``.
+    """
     w = _wh(spark, root)
     table = ingest.ENDPOINT_TABLE[endpoint]
     stored = w.table(table)
@@ -337,16 +346,36 @@ def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 # Warehouse refresh ---------------------------------------------------------------
 
-def refresh_warehouse(spark: SparkSession, root: str, experiments: bool = False) -> DataFrame:
-    """Rebuild every default model into a new folder under the shared folder, then run
-    the data tests; returns the row count of each built table (writes tables)."""
+def refresh_warehouse(spark: SparkSession, root: str, experiments: bool = False,
+                      target: str | None = None, fail_on_tests: bool = False) -> DataFrame:
+    """Rebuild every default model, then run the data tests on what was built (writes tables).
+
+    The tables of an earlier refresh in ``target`` are overwritten; without a
+    target a new folder under the shared one is used.  Each table is published as
+    a view of its name, and the test results are stored beside the tables as
+    ``data_tests``.  Returns the row count of each built table.
+    """
     w = _wh(spark, root)
-    summary, _checks_rows = warehouse.refresh_warehouse(
-        spark, w.drivers, w.constructors, w.races, w.results, scratch_path(spark, "warehouse"),
-        experiments)
+    summary, _ = warehouse.refresh_warehouse(
+        spark, w.drivers, w.constructors, w.races, w.results, target or scratch_path(spark, "warehouse"),
+        experiments, fail_on_tests=fail_on_tests)
     return summary
 
 
+def warehouse_run(spark: SparkSession, root: str, target: str | None = None, **choices) -> DataFrame:
+    """Load landed pages into a lasting warehouse, rebuild its models and test them.
+
+    ``target`` is the warehouse's folder; by default each input folder has its own
+    under the shared one.  A second run on the same pages inserts nothing.
+    ``choices`` are those of ``plans.warehouse.warehouse_run``: the layers, the
+    experiments, and whether failed tests raise.
+    """
+    w = _wh(spark, root)
+    own = f"{shared_dir(spark)}/paddock/warehouse-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    given = {table: w.table(table) for table in ingest.ENDPOINT_TABLE.values()}
+    return warehouse.warehouse_run(spark, given, w.pages, target or own, **choices)
+
+
 def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Champions table kept current through a results load by recomputing only the
     series seasons that gained rows (writes tables)."""
@@ -371,29 +400,30 @@ def stream_results_ingest(spark: SparkSession, root: str) -> DataFrame:
     race_results after it (writes tables and a checkpoint)."""
     w = _wh(spark, root)
     state = scratch_path(spark, "stream-results")
-    results_stream.run_results_ingest(spark, root, w.results, state, f"{state}/_checkpoint",
-                                      glob="api_pages.parquet")
+    results_stream.run_results_ingest(spark, streams.table_files(root, "api_pages"), w.results, state,
+                                      f"{state}/_checkpoint")
+    results_stream.settle_incomplete(spark, w.results, state)
     return results_stream.loaded_table(spark, w.results, state)
 
 
 def stream_live_standings(spark: SparkSession, root: str) -> DataFrame:
     state = scratch_path(spark, "stream-standings")
-    streams.run_live_standings(spark, root, f"{state}/table", f"{state}/_checkpoint",
-                               glob="race_results.parquet")
+    streams.run_live_standings(spark, streams.table_files(root, "race_results"), f"{state}/table",
+                               f"{state}/_checkpoint")
     return streams.read_standings(spark, f"{state}/table")
 
 
 def stream_race_winners(spark: SparkSession, root: str) -> DataFrame:
     state = scratch_path(spark, "stream-winners")
-    streams.run_race_winners(spark, root, f"{state}/table", f"{state}/_checkpoint",
-                             glob="race_results.parquet")
+    streams.run_race_winners(spark, streams.table_files(root, "race_results"), f"{state}/table",
+                             f"{state}/_checkpoint")
     return streams.read_race_winners(spark, f"{state}/table")
 
 
 def stream_page_error_counts(spark: SparkSession, root: str) -> DataFrame:
     state = scratch_path(spark, "stream-page-errors")
-    streams.run_page_error_counts(spark, root, f"{state}/table", f"{state}/_checkpoint",
-                                  glob="api_pages.parquet")
+    streams.run_page_error_counts(spark, streams.table_files(root, "api_pages"), f"{state}/table",
+                                  f"{state}/_checkpoint")
     return streams.read_page_error_counts(spark, f"{state}/table")
 
 

@@ -44,6 +44,11 @@ def _int_ok(c: Column) -> Column:
     return c.try_cast("int").isNotNull()
 
 
+def _decimal_ok(c: Column) -> Column:
+    """A plain decimal number; a cast alone would also take ``NaN``, ``Infinity`` and ``12d``."""
+    return c.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
+
+
 def _date_ok(c: Column) -> Column:
     return c.isNull() | F.try_to_date(c, "yyyy-M-d").isNotNull()
 
@@ -65,7 +70,7 @@ def typed_results(recs: DataFrame) -> DataFrame:
     driver, constructor = rec["Driver"]["driverId"], rec["Constructor"]["constructorId"]
     pos, pts = rec["position"], rec["points"]
     missing = rnd.isNull() | driver.isNull() | constructor.isNull() | pos.isNull() | pts.isNull()
-    bad = ~_int_ok(pos) | ~_int_ok(rnd) | pts.try_cast("double").isNull()
+    bad = ~_int_ok(pos) | ~_int_ok(rnd) | ~_decimal_ok(pts)
     return recs.select(
         *pg.FETCH, "fetch_id", "page_offset", *pg.RECORD_POS,
         F.concat(F.col("series_id"), F.lit("_"), F.col("season").cast("string"), F.lit("_"), rnd)
@@ -242,7 +247,7 @@ def envelope_extract(pages: DataFrame) -> DataFrame:
     """Every result record of every 200 results page (any attempt or run), as raw text."""
     ex = pg.explode_pages(pages, "results").where(
         (F.col("http_status") == 200) & F.col("record").isNotNull())
-    ex = ex.dropDuplicates(["fetch_id", "attempt", "page_offset", *pg.RECORD_POS])
+    ex = ex.dropDuplicates(["fetch_id", "request_url", "attempt", "page_offset", *pg.RECORD_POS])
     rec = F.col("record")
     return ex.select(
         "run_id", "series_id", "season", "attempt", "page_offset",

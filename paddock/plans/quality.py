@@ -61,9 +61,14 @@ def check_relationships(results, drivers, constructors, races) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_suite(drivers, constructors, races, results) -> DataFrame:
+def check_suite(drivers, constructors, races, results,
+                built: dict[str, DataFrame] | None = None) -> DataFrame:
     """Sixteen test rows: model, column_name, test, failures, passed.
 
+    ``built`` holds the stored dimensions and base fact (``dim_drivers``,
+    ``dim_constructors``, ``dim_races``, ``fact_results``); given them, the tests
+    of those models read what was built instead of deriving it again.
+
     NULL counts come from one aggregate per table (one scan each); unique
     tests count distinct repeated values; relationship tests count orphan
     rows with anti-joins.  The four staging models and the base fact are
@@ -79,12 +84,20 @@ def check_suite(drivers, constructors, races, results) -> DataFrame:
 
     rows: list[DataFrame] = []
     by_table: dict[str, list[str]] = {}
+    dims = {"drivers": star.dim_drivers(drivers), "constructors": star.dim_constructors(constructors),
+            "races": star.dim_races(races)}
+    fact = star.fact_results(results)
+    if built:
+        dims = {name: built[f"dim_{name}"] for name in dims}
+        fact = built["fact_results"]
     for table, column in NOT_NULL_CHECKS:
         by_table.setdefault(table, []).append(column)
     for table, columns in by_table.items():
-        counts = stg[table].agg(*[v.alias(k) for k, v in null_counts(stg[table], columns).items()])
-        models = [model_of[table]] + (["fact_results"] if table == "race_results" else [])
-        for model in models:
+        models = {model_of[table]: stg[table]}
+        if table == "race_results":
+            models["fact_results"] = fact
+        for model, df in models.items():
+            counts = df.agg(*[v.alias(k) for k, v in null_counts(df, columns).items()])
             for c in columns:
                 rows.append(counts.select(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
                                           F.lit("not_null").alias("test"),
@@ -95,9 +108,6 @@ def check_suite(drivers, constructors, races, results) -> DataFrame:
         rows.append(failures.select(F.lit(model_of[table]).alias("model"),
                                     F.lit(column).alias("column_name"),
                                     F.lit("unique").alias("test"), "failures"))
-    dims = {"drivers": star.dim_drivers(drivers), "constructors": star.dim_constructors(constructors),
-            "races": star.dim_races(races)}
-    fact = star.fact_results(results)
     for column, parent, field in RELATIONSHIPS:
         failures = orphan_rows(fact.select(column), column, dims[parent], field).agg(
             F.count("*").cast("bigint").alias("failures"))

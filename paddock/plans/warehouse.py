@@ -8,7 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock import schemas
 from paddock.plans import ingest
+from paddock.session import checkpoint
+from paddock.streaming.sinks import is_stored, read_or_empty
 
 
 def _join(base: str, name: str) -> str:
@@ -98,14 +101,16 @@ def model_builders(drivers: DataFrame, constructors: DataFrame, races: DataFrame
 
 def refresh_warehouse(spark: SparkSession, drivers: DataFrame, constructors: DataFrame,
                       races: DataFrame, results: DataFrame, target_root: str,
-                      experiments: bool = False, parallel_models: int = 4) -> tuple[DataFrame, list]:
+                      experiments: bool = False, parallel_models: int = 4,
+                      fail_on_tests: bool = False) -> tuple[DataFrame, list]:
     """Rebuild staging views, dimensions, the base fact and the marts under ``target_root``.
 
     The champions table is written first and read back, so its ten consumers
     reuse the stored table instead of recomputing it.  Each model is replaced
-    by an overwrite.  The sixteen data tests run after the build; their rows
-    are returned so the caller can stop downstream consumers on failure
-    (``quality.require_passed``) while the built tables stay in place.
+    by an overwrite and published as a view of its name.  The sixteen data tests
+    then read what was built; their rows are stored as ``data_tests`` beside the
+    tables.  With ``fail_on_tests`` a failed test raises ``DataQualityError``;
+    the built tables stay in place either way.
 
     Returns ``(table_name, row_count)`` rows and the collected test rows.
     """
@@ -123,24 +128,88 @@ def refresh_warehouse(spark: SparkSession, drivers: DataFrame, constructors: Dat
         path = _join(target_root, name)
         if name != "fact_championships":
             overwrite(builders[name](), path, PARTITIONED.get(name, ()))
-        return name, spark.read.parquet(path).count()
+        table = spark.read.parquet(path)
+        table.createOrReplaceTempView(name)
+        return name, table.count()
 
     # Models are independent once the champions table is stored, so several
     # build at once; the scheduler shares the executors between their jobs.
     with ThreadPoolExecutor(max_workers=parallel_models) as pool:
         counts = list(pool.map(build, names))
-    checks = quality.check_suite(drivers, constructors, races, results).collect()
+    built = {name: spark.read.parquet(_join(target_root, name)) for name in DIMENSIONS}
+    tests_path = _join(target_root, "data_tests")
+    overwrite(quality.check_suite(drivers, constructors, races, results, built), tests_path)
+    checks = spark.read.parquet(tests_path).collect()
+    if fail_on_tests:
+        quality.require_passed(checks)
     summary = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return summary, checks
 
 
 def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
+    """Replace a table; a partitioned one gets about one file per partition value, large values more."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+# The whole run into a lasting warehouse ------------------------------------------
+
+LAYERS = ("raw", "staging", "marts")
+
+
+def stored_tables(spark: SparkSession, target_root: str) -> dict[str, DataFrame]:
+    """The loaded tables of a warehouse: what it started from and all later additions."""
+    out = {}
+    for table in ingest.ENDPOINT_TABLE.values():
+        schema, folder = schemas.TABLES[table], _join(_join(target_root, "raw"), table)
+        start = spark.read.schema(schema).parquet(_join(folder, "start"))
+        added = read_or_empty(spark, _join(folder, "added"), schema).select(*schema.fieldNames())
+        out[table] = start.unionByName(added)
+    return out
+
+
+def warehouse_run(spark: SparkSession, given: dict[str, DataFrame], pages: DataFrame, target_root: str,
+                  layers=LAYERS, experiments: bool = False, fail_on_tests: bool = False) -> DataFrame:
+    """Load landed pages, rebuild the models from the loaded tables and test what was built.
+
+    The warehouse lives under ``target_root``.  A new one starts from the
+    ``given`` tables; a later run starts from what the earlier one left, appends
+    new keys only, and overwrites the marts.  ``layers`` picks what is done:
+    ``raw`` loads, ``staging`` publishes the staging views, ``marts`` builds and
+    tests the models.  Failed fetches and failed tests leave every table in
+    place; ``fail_on_tests`` makes failed tests raise at the end.
+
+    Returns (layer, table_name, row_count) for every table of the chosen layers.
+    """
+    from paddock.plans import star
+
+    for table, df in given.items():
+        start = _join(_join(_join(target_root, "raw"), table), "start")
+        if not is_stored(spark, start):
+            df.write.mode("overwrite").parquet(start)
+    if "raw" in layers:
+        for endpoint, table in ingest.ENDPOINT_TABLE.items():
+            result = ingest.load(pages, stored_tables(spark, target_root)[table], endpoint, persist=True)
+            ingest.commit(result.new_rows, _join(_join(_join(target_root, "raw"), table), "added"), table)
+            result.release()
+    loaded = stored_tables(spark, target_root)
+    rows = []
+    if "raw" in layers:
+        rows += [("raw", name, df.count()) for name, df in loaded.items()]
+    tables = [loaded[name] for name in ("drivers", "constructors", "races", "race_results")]
+    if "staging" in layers:
+        rows += [("staging", name, df.count()) for name, df in star.publish_staging(*tables).items()]
+    if "marts" in layers:
+        summary, _ = refresh_warehouse(spark, *tables, _join(target_root, "marts"), experiments,
+                                       fail_on_tests=fail_on_tests)
+        rows += [("marts", r["table_name"], r["row_count"]) for r in summary.collect()]
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+
+
 # Incremental champions refresh ---------------------------------------------------
 
 def refresh_champions(spark: SparkSession, titles_path: str, results_after: DataFrame,
@@ -173,9 +242,8 @@ def refresh_champions(spark: SparkSession, titles_path: str, results_after: Data
     changed_series = (recounted.exceptAll(old).select("series_id").distinct())
     rewrite = recounted.join(changed_series, "series_id", "left_semi")
     # Materialise before overwriting: the new rows are derived from the table being replaced.
-    staged = _join(titles_path + "_staged", "run")
-    rewrite.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition("series_id").write.mode("overwrite")
+    rewrite = checkpoint(rewrite)
+    (rewrite.repartition("series_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("series_id").parquet(titles_path))
     return spark.read.parquet(titles_path).select(
         "series_id", "season", "decade", "driver_id", "constructor_id", "total_driver_titles",

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints that are no longer used are removed from the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state lives in RocksDB on local disk with checkpointed changes,
     # so keyed state larger than memory is fine.
     "spark.sql.streaming.stateStore.providerClass":

@@ -132,9 +132,5 @@ def successful_records(exploded: DataFrame, success: DataFrame) -> DataFrame:
     recs = (exploded.where(F.col("record").isNotNull())
             .join(s, ["fetch_id", "attempt"])
             .where(F.col("page_offset") < F.col("end_offset")))
-    return recs.dropDuplicates(["fetch_id", "attempt", "page_offset", *RECORD_POS])
+    return recs.dropDuplicates(["fetch_id", "request_url", "attempt", "page_offset", *RECORD_POS])
 
-
-def arrival_order() -> Column:
-    """Order in which records arrived: run, fetch, page, position in the page."""
-    return F.struct("run_id", "series_id", "season", "page_offset", "race_index", "result_index")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from paddock import schemas
 from paddock.operators.keyed_append import insert_if_absent
 from paddock.plans import ingest
+from paddock.sources.pages import complete_attempts, explode_pages, page_log, successful_attempts
 from paddock.streaming.aggregates import _run, read_stream
 from paddock.streaming.sinks import read_or_empty, replace_partitions
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -40,34 +41,49 @@ QUARANTINE = StructType([
 
 def run_results_ingest(spark: SparkSession, pages_path: str, start_results: DataFrame,
                        state_root: str, checkpoint: str, available_now: bool = True,
-                       files_per_trigger: int | None = None, glob: str | None = None):
-    landing = f"{state_root}/landing"
-    added = f"{state_root}/added"
-    quarantine = f"{state_root}/quarantine"
-    staging = f"{state_root}/_staging"
-
+                       files_per_trigger: int | None = None):
+    """Load the pages that land under ``pages_path``; fetches wait until all their pages are there."""
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         pages = batch.where(F.col("endpoint") == "results").where(
             F.col("series_id").isNotNull() & F.col("season").isNotNull())
-        pages.write.mode("append").partitionBy(*SEASON).parquet(landing)
-        touched = pages.select(*SEASON).distinct()
-        landed = (session.read.schema(schemas.API_PAGES).parquet(landing)
-                  .join(touched, SEASON, "left_semi"))
-        v = ingest.validate(landed, "results", require_complete=True)
-        rows = insert_if_absent(ingest.candidates(v, "results"), start_results,
-                                schemas.KEYS["race_results"], F.col("_order"))
-        replace_partitions(session, rows.select(*schemas.RACE_RESULTS.fieldNames()), added, SEASON,
-                           staging)
-        bad = v.typed.where(F.col("reason").isNotNull()).select(
-            "run_id", "series_id", "season", "page_offset", F.col("race_index").cast("int"),
-            F.col("result_index").cast("int"), "driver_id", "reason")
-        replace_partitions(session, bad, quarantine, SEASON, staging)
-
-    stream = read_stream(spark, pages_path, schemas.API_PAGES, files_per_trigger, glob)
+        # One file per season and batch, whatever the number of tasks.
+        pages.repartition(*SEASON).write.mode("append").partitionBy(*SEASON).parquet(f"{state_root}/landing")
+        _derive(session, start_results, state_root, pages.select(*SEASON).distinct(), require_complete=True)
+
+    stream = read_stream(spark, pages_path, schemas.API_PAGES, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
+def _derive(session: SparkSession, start_results: DataFrame, state_root: str, seasons: DataFrame,
+            require_complete: bool) -> None:
+    """Rebuild the added and quarantined rows of some series seasons from all their landed pages."""
+    landed = (session.read.schema(schemas.API_PAGES).parquet(f"{state_root}/landing")
+              .join(seasons, SEASON, "left_semi"))
+    v = ingest.validate(landed, "results", require_complete=require_complete)
+    rows = insert_if_absent(ingest.candidates(v, "results"), start_results,
+                            schemas.KEYS["race_results"], F.col("_order"))
+    replace_partitions(session, rows.select(*schemas.RACE_RESULTS.fieldNames()), f"{state_root}/added",
+                       SEASON)
+    bad = v.typed.where(F.col("reason").isNotNull()).select(
+        "run_id", "series_id", "season", "page_offset", F.col("race_index").cast("int"),
+        F.col("result_index").cast("int"), "driver_id", "reason")
+    replace_partitions(session, bad, f"{state_root}/quarantine", SEASON)
+
+
+def settle_incomplete(spark: SparkSession, start_results: DataFrame, state_root: str) -> None:
+    """Apply the fetches that still wait for a page, once no more pages will come.
+
+    From then on the batch load's rule holds: the pages that did arrive count.
+    """
+    landed = read_or_empty(spark, f"{state_root}/landing", schemas.API_PAGES)
+    log = page_log(explode_pages(landed, "results"))
+    ended = successful_attempts(log)
+    waiting = (ended.join(complete_attempts(log, ended).select("fetch_id"), "fetch_id", "left_anti")
+               .select(*SEASON).distinct())
+    _derive(spark, start_results, state_root, waiting, require_complete=False)
+
+
 def loaded_table(spark: SparkSession, start_results: DataFrame, state_root: str) -> DataFrame:
     """The starting results plus every row the stream added."""
     added = read_or_empty(spark, f"{state_root}/added", schemas.RACE_RESULTS)

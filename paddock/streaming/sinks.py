@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paddock.session import checkpoint
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``."""
+    try:
+        spark.read.parquet(path).schema  # resolves the path
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or an empty frame with ``schema`` if nothing was written yet."""
@@ -23,20 +35,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str,
-                       partitions: Sequence[str], staging_root: str) -> None:
+                       partitions: Sequence[str]) -> None:
     """Overwrite exactly the partitions present in ``rows``.
 
-    ``rows`` may be derived from the table itself, so it is first written to a
-    fresh staging folder and the overwrite reads from there.
+    ``rows`` may be derived from the table itself, so it is checkpointed first;
+    Spark removes the checkpoint when it is no longer used if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition(*partitions).write.mode("overwrite")
+    (checkpoint(rows).repartition(*partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
 
 def upsert_batch(spark: SparkSession, updates: DataFrame, path: str, schema: StructType,
-                 keys: Sequence[str], partitions: Sequence[str], staging_root: str,
+                 keys: Sequence[str], partitions: Sequence[str],
                  finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Merge the current values of updated keys into their partitions.
 
@@ -52,4 +63,4 @@ def upsert_batch(spark: SparkSession, updates: DataFrame, path: str, schema: Str
     merged = kept.unionByName(updates)
     if finish is not None:
         merged = finish(merged).select(*schema.fieldNames())
-    replace_partitions(spark, merged, path, partitions, staging_root)
+    replace_partitions(spark, merged, path, partitions)
