@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
+BATCH_BYTES = 1 << 23
 U = np.uint64
 _MULTIPLIER = 0x9E3779B97F4A7C15
 SHINGLE_WORDS = 5
@@ -47,6 +48,17 @@ def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
         first = stop
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int,
+                  limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of one ``column`` take up to ``limit`` bytes together."""
+    for batch in batches:
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
+        part = (np.cumsum(sizes) - sizes) // limit
+        cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else []
+        for first, stop in zip(cuts, [*cuts[1:], batch.num_rows]):
+            yield batch.slice(first, stop - first)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = x ^ (x >> U(33))

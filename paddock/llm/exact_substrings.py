@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.arrays import U, SubstringHasher, byte_slices
+from paddock.llm.arrays import U, SubstringHasher, byte_slices, small_batches
 from paddock.llm.tables import checkpoint
 
 LENGTH = 100
@@ -39,7 +39,7 @@ WINDOW = LENGTH - GRAM + 1
 MAP_BITS = 27
 SHARD_BYTES = 1 << 20
 #: Repeated passages per bucket, on average.
-BUCKET_PASSAGES = 100_000
+BUCKET_PASSAGES = 20_000
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -82,7 +82,7 @@ def passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each gram with up to two different passages of a batch; a gram seen again in one passage comes twice."""
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         found = [passages(piece.data, piece.bounds)[:2] for piece in byte_slices(batch.column(0))]
         if not found:
             continue
@@ -139,7 +139,7 @@ def _later(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _repeated(again: np.ndarray, varied: np.ndarray):
     """Passages whose gram repeats, with their bytes where they vary; runs already known to repeat have no gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             found, pieces = [], list(byte_slices(batch.column(1)))
             for k, piece in enumerate(pieces):
                 gram, whole, rows, starts, n = passages(piece.data, piece.bounds)
@@ -327,7 +327,7 @@ def _merge(seen, passage, offset, ids, starts, text, found_passage, found_offset
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole text and spans of repeated places in, cleaned bytes out."""
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         removed, spans, kept = [], [], []
         for text, places in zip(batch.column(1), batch.column(2)):
             data = (text.as_py() or "").encode()
