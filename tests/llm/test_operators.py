@@ -139,7 +139,7 @@ def test_page_text(spark):
             "<footer>&copy; us</footer>")
     pages = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     got = {r.page_id: (r.text, r.n_chars) for r in page_text.extract_text(pages).collect()}
-    assert got == {1: ("A & B\nOne two three.\nFour five.", 32), 2: ("", 0), 3: ("", 0)}
+    assert got == {1: ("A & B\nOne two three.\nFour five.", 31), 2: ("", 0), 3: ("", 0)}
 
 
 def test_empty_tables(spark):
