@@ -78,3 +78,24 @@ def test_dynasty_marts_on_a_title_history(spark):
     assert m12["p"][4:] == (12, 10.70)
     assert m12["q"] == (2, 1, 2, 1.0, 1, 4.39)
     assert m12["r"] == (1, 1, 1, None, None, None)
+
+
+def test_title_experiments_on_a_title_history(spark):
+    from paddock.plans import dynasties as dyn
+    titles = _titles(spark)
+
+    def got(df, *columns):
+        return {tuple(r) for r in df.select(*columns).collect()}
+
+    assert got(dyn.fact_driver_titles(titles), "driver_id", "total_driver_titles") == {("p", 8), ("q", 2), ("r", 1)}
+    assert got(dyn.fact_driver_titles_by_decade(titles), "driver_id", "decade", "titles_in_decade", "total_titles") == {
+        ("p", 1960, 3, 8), ("p", 1970, 4, 8), ("p", 1990, 1, 8), ("q", 1970, 2, 2), ("r", 1970, 1, 1)}
+    ranked = dyn.fact_driver_titles_ranked(titles)
+    assert ranked.count() == 11
+    assert got(ranked, "driver_id", "total_driver_titles", "title_rank") == {("p", 8, 1), ("q", 2, 2), ("r", 1, 3)}
+    assert got(dyn.fact_driver_dynasties_5yr(titles), "driver_id", "start_season", "end_season", "streak_length",
+               "season_5yr_bucket") == {("p", 1967, 1969, 3, 1965), ("p", 1975, 1978, 4, 1975),
+                                        ("q", 1970, 1971, 2, 1970)}
+    assert got(dyn.fact_driver_dynasty_summary(titles), "driver_id", "number_of_dynasties", "total_dynasty_years",
+               "longest_streak", "first_dynasty_start", "dynasty_strength_score") == {
+        ("p", 2, 7, 4, 1967, 15), ("q", 1, 2, 2, 1970, 6)}
