@@ -376,21 +376,17 @@ def warehouse_run(spark: SparkSession, root: str, target: str | None = None, **c
     return warehouse.warehouse_run(spark, given, w.pages, target or own, **choices)
 
 
-def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+def incremental_mart_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Champions table kept current through a results load by recomputing only the
-    series seasons that gained rows (writes tables)."""
-    w = _wh(spark, root)
-    base = scratch_path(spark, "incremental")
-    titles_path = f"{base}/fact_championships"
-    champ.fact_championships(w.results).repartition("series_id").write.mode("overwrite") \
-        .partitionBy("series_id").parquet(titles_path)
-    result = ingest.load(w.pages, w.results, "results", persist=True)
-    results_path = f"{base}/race_results_appended"
-    ingest.commit(result.new_rows, results_path, "race_results")
-    result.release()
-    appended = ingest.read_appended(spark, results_path, "race_results")
-    after = w.results.unionByName(appended)
-    return warehouse.refresh_champions(spark, titles_path, after, appended)
+    series seasons that gained rows (writes tables).
+
+    ``target`` holds the champions table and the rows loaded so far.  The first run
+    there builds the table; later ones start from it and aggregate no season that
+    gained nothing.  Without a target a new folder under the shared one is used.
+    """
+    w = _wh(spark, root)
+    base = target or scratch_path(spark, "incremental")
+    return warehouse.load_and_refresh_champions(spark, w.results, w.pages, base)
 
 
 # Streams -------------------------------------------------------------------------

@@ -212,6 +212,18 @@ def warehouse_run(spark: SparkSession, given: dict[str, DataFrame], pages: DataF
 
 # Incremental champions refresh ---------------------------------------------------
 
+TITLES = ("series_id string, season int, decade int, driver_id string, constructor_id string, "
+          "total_driver_titles bigint, total_constructor_titles bigint")
+RUNS = "run int"
+
+
+def read_titles(spark: SparkSession, titles_path: str) -> DataFrame:
+    """The stored champions table; declared types keep numeric series ids text."""
+    return spark.read.schema(TITLES).parquet(titles_path).select(
+        "series_id", "season", "decade", "driver_id", "constructor_id", "total_driver_titles",
+        "total_constructor_titles")
+
+
 def refresh_champions(spark: SparkSession, titles_path: str, results_after: DataFrame,
                       new_rows: DataFrame) -> DataFrame:
     """Bring a stored champions table up to date after a results load.
@@ -225,9 +237,7 @@ def refresh_champions(spark: SparkSession, titles_path: str, results_after: Data
     from paddock.plans import championships as champ
 
     season = ["series_id", "season"]
-    old = spark.read.parquet(titles_path).select(
-        "series_id", "season", "decade", "driver_id", "constructor_id", "total_driver_titles",
-        "total_constructor_titles")
+    old = read_titles(spark, titles_path)
     touched = new_rows.select(*season).distinct()
     fresh = champ.fact_championships(results_after.join(touched, season, "left_semi"))
     merged = (old.join(touched, season, "left_anti")
@@ -245,9 +255,38 @@ def refresh_champions(spark: SparkSession, titles_path: str, results_after: Data
     rewrite = checkpoint(rewrite)
     (rewrite.repartition("series_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("series_id").parquet(titles_path))
-    return spark.read.parquet(titles_path).select(
-        "series_id", "season", "decade", "driver_id", "constructor_id", "total_driver_titles",
-        "total_constructor_titles")
+    return read_titles(spark, titles_path)
+
+
+def load_and_refresh_champions(spark: SparkSession, results: DataFrame, pages: DataFrame,
+                               target_root: str) -> DataFrame:
+    """Load landed results pages and bring the champions table under ``target_root`` up to date.
+
+    Every run appends its new rows to a folder of its own, named by the number of
+    runs before it, so they are told apart from those of earlier runs.  A
+    refresh that broke off is made good by the next run, as a run only counts
+    once the champions table holds its rows.
+    """
+    from paddock.plans import championships as champ
+
+    titles_path = _join(target_root, "fact_championships")
+    added_path, done_path = _join(target_root, "race_results_added"), _join(target_root, "runs")
+    done = read_or_empty(spark, done_path, RUNS).count()
+    run_path = _join(added_path, f"run={done}")
+    earlier = read_or_empty(spark, added_path, schemas.RACE_RESULTS).select(*schemas.RACE_RESULTS.fieldNames())
+    stored = results.unionByName(earlier)
+    if not is_stored(spark, titles_path):
+        (champ.fact_championships(stored).repartition("series_id").write.mode("overwrite")
+         .partitionBy("series_id").parquet(titles_path))
+    load = ingest.load(pages, stored, "results", persist=True)
+    ingest.commit(load.new_rows, run_path, "race_results")
+    load.release()
+    appended = ingest.read_appended(spark, run_path, "race_results")
+    after = results.unionByName(
+        read_or_empty(spark, added_path, schemas.RACE_RESULTS).select(*schemas.RACE_RESULTS.fieldNames()))
+    titles = refresh_champions(spark, titles_path, after, appended)
+    spark.createDataFrame([(done,)], RUNS).write.mode("append").parquet(done_path)
+    return titles
 
 
 def export_marts_jdbc(spark: SparkSession, built_root: str, url: str, properties: dict,

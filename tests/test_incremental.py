@@ -5,10 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from paddock import schemas
+from paddock import jobs, schemas
 from paddock.plans import championships as champ
 from paddock.plans import warehouse
-from tests.compare import diff
+from tests.compare import data_root, diff
 
 
 def _files(root):
@@ -39,3 +39,12 @@ def test_only_changed_series_are_rewritten(spark):
     assert files_after["series_id=s1"] != files_before["series_id=s1"]
     assert diff(got.toPandas(), champ.fact_championships(after).toPandas()) is None
     assert got.where(F.col("series_id") == "s1").first().driver_id == "b"
+
+
+def test_a_second_refresh_starts_from_the_stored_champions(spark):
+    target = tempfile.mkdtemp(prefix="champions-")
+    first = jobs.incremental_mart_refresh(spark, data_root("sf0.001"), target=target).toPandas()
+    files = _files(os.path.join(target, "fact_championships"))
+    second = jobs.incremental_mart_refresh(spark, data_root("sf0.001"), target=target).toPandas()
+    assert diff(first, second) is None
+    assert _files(os.path.join(target, "fact_championships")) == files
