@@ -1,9 +1,11 @@
 """Elo against a direct loop over races; strengths against held-out finishing orders."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from paddock import jobs, schemas
+from paddock.operators.graph import NotConverged, beat_pagerank
 from paddock.plans import ratings
 from paddock.sources.tables import Warehouse
 from tests.compare import data_root
@@ -87,5 +89,21 @@ def test_two_driver_races_are_bradley_terry(spark):
             for p, d in enumerate(order, start=1)]
     df = spark.createDataFrame(rows, schemas.RACE_RESULTS)
     got = {r.driver_id: r.strength
-           for r in ratings.driver_strength_bradley_terry(df, iterations=200).collect()}
+           for r in ratings.driver_strength_bradley_terry(df).collect()}
     assert got["a"] > got["b"]
+
+
+def test_strengths_are_settled(spark):
+    res = Warehouse(spark, data_root("sf0.001")).results
+    usual, longer = ({r.driver_id: r.log_strength for r in ratings.driver_strength_bradley_terry(res, t).collect()}
+                     for t in (1e-4, 1e-7))
+    assert set(usual) == set(longer)
+    assert max(abs(usual[d] - longer[d]) for d in usual) < 0.01
+
+
+def test_unfinished_fits_raise(spark):
+    res = Warehouse(spark, data_root("sf0.001")).results
+    with pytest.raises(NotConverged):
+        ratings.driver_strength_bradley_terry(res, max_cycles=1)
+    with pytest.raises(NotConverged):
+        beat_pagerank(res.select("race_id", "driver_id", "position"), max_jobs=1)
