@@ -144,8 +144,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shingles is 0.8 or more, as estimated by their signatures; groups are the
     connected ones.  Texts that are equal byte for byte are one node, and only
     the first of them is compared.  In every band's bucket, documents are
-    compared with the one that has most company over all its buckets, with the
-    smallest id, and with a neighbour, so the work is linear in the bucket.
+    compared with the one that has most company over all its buckets and with
+    the one of smallest id, so the work is linear in the bucket.
     ASCII case and the amount of white space are ignored.  Null texts, and
     texts without words, stay alone.  Ids must be distinct integers; rows with a null id
     are left out.  Other columns are ignored.
