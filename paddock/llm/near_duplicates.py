@@ -137,19 +137,48 @@ def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["a", "b"])
 
 
+def _accepted(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures agree."""
+    return (pairs.join(signed.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
+            .join(signed.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
+            .select("a", "b", "left", "right").mapInArrow(_agree, "a long, b long"))
+
+
+def _pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no group.
+
+    Every such pair has a member outside the bucket's largest group, so only
+    those members meet the whole bucket.
+    """
+    placed = (buckets.select("band", "id").join(groups, "id", "left")
+              .select("band", "id", F.coalesce("component", "id").alias("component")))
+    largest = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+               .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                    F.count("*").alias("groups"))
+               .where("groups > 1").select("band", "largest"))
+    mixed = checkpoint(placed.join(largest, "band"))
+    outside = mixed.where("component != largest").select(
+        "band", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    return (mixed.join(outside, "band").where("component != other_component")
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group of near-duplicates of every document, named by its smallest id.
 
     Documents are linked if their weighted Jaccard similarity over five-word
     shingles is 0.8 or more, as estimated by their signatures; groups are the
     connected ones.  Texts that are equal byte for byte are one node, and only
-    the first of them is compared.  In every band's bucket, documents are
+    the first of them is compared.  In every band's bucket, documents are first
     compared with the one that has most company over all its buckets and with
-    the one of smallest id, so the work is linear in the bucket.
+    the one of smallest id.  That joins large groups in linear work; then the
+    bucket's documents that are still in different groups are compared with each
+    other, so no link that could join two groups is lost.
     ASCII case and the amount of white space are ignored.  Null texts, and
     texts without words, stay alone.  Ids must be distinct integers; rows with a null id
     are left out.  Other columns are ignored.
-    Returns (id, group_id, links): links counts accepted links of the document's text.
+    Returns (id, group_id, links): links counts the links found
+    for the document's text; pairs that already share a group need not be compared.
     """
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     same = F.when(F.col("text").isNotNull(), F.sha2("text", 256)).otherwise(F.concat(F.lit("null "), "id"))
@@ -168,10 +197,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = (known.join(hub, "band")
              .select("id", F.explode(F.array("hub", "low")).alias("other")).where("id != other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    links = checkpoint(
-        pairs.join(signed.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
-        .join(signed.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
-        .select("a", "b", "left", "right").mapInArrow(_agree, "a long, b long"))
+    links = checkpoint(_accepted(pairs, signed))
+    links = checkpoint(links.unionByName(_accepted(_pairs_between_groups(crowded, connected(links)), signed)).distinct())
     degree = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
               .agg(F.count("*").alias("links")))
     groups = connected(links).withColumnRenamed("id", "first")

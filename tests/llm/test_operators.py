@@ -146,3 +146,14 @@ def test_empty_tables(spark):
     docs = documents(spark, []).limit(0)
     for run in (near_duplicates.near_duplicate_groups, exact_substrings.remove_repeats, fuzzy_passages.fuzzy_passages):
         assert run(docs).count() == 0
+
+
+def test_documents_of_a_bucket_meet_across_groups(spark):
+    members = {1: [1, 2, 3, 4, 5], 2: [4, 5], 3: [6, 7, 8], 4: [9]}
+    groups = {1: 1, 2: 1, 3: 1, 4: 4, 6: 6, 7: 6}
+    buckets = spark.createDataFrame([(b, i) for b, ids in members.items() for i in ids], "band long, id long")
+    got = near_duplicates._pairs_between_groups(
+        buckets, spark.createDataFrame([*groups.items()], "id long, component long"))
+    want = {(a, b) for ids in members.values() for a in ids for b in ids
+            if a < b and groups.get(a, a) != groups.get(b, b)}
+    assert sorted(map(tuple, got.collect())) == sorted(want)
