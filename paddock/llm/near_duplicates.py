@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import U, byte_slices, mix, shingles_of, words_of
@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 #: Signatures estimate a similarity; links are accepted this many standard errors below the bound.
 SLACK = 1.5
 #: Documents of buckets up to this size all meet; larger buckets are compared through picked members.
-CROWD, PICKS = 32, 4
+CROWD = 32
 _NEXT = U(0xD1342543DE82EF95)
 
 
@@ -146,37 +146,29 @@ def _accepted(pairs: DataFrame, signed: DataFrame) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(_agree, "a long, b long"))
 
 
-def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def _pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a bucket but no group.
 
-    Buckets of up to ``CROWD`` documents give every such pair, on the first turn.
-    In larger ones, documents meet ``PICKS`` members of the largest group and one
-    of any other; each turn and bucket picks others.
+    Buckets of up to ``CROWD`` documents give every such pair.  In larger ones,
+    documents outside the largest group meet a member of it, picked anew in every
+    bucket.
     """
     placed = (buckets.select("band", "id").join(groups, "id", "left")
               .select("band", "id", F.coalesce("component", "id").alias("component")))
-
-    def pick(j: int) -> Column:
-        return F.min_by("id", F.xxhash64("id", "band", F.lit(turn * PICKS + j)))
-
-    parts = placed.groupBy("band", "component").agg(
-        F.count("*").alias("n"), F.array(*[pick(j) for j in range(PICKS)]).alias("picks"))
-    chosen = F.struct("component", "picks")
-    mixed = (parts.groupBy("band")
+    mixed = (placed.groupBy("band", "component")
+             .agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "band")).alias("pick"))
+             .groupBy("band")
              .agg(F.sum("n").alias("size"), F.count("*").alias("groups"),
-                  F.max_by(chosen, F.struct("n", "component")).alias("largest"),
-                  F.min_by(chosen, F.struct("n", F.xxhash64("component", F.lit(turn)))).alias("other"))
+                  F.max_by(F.struct("component", "pick"), F.struct("n", "component")).alias("largest"))
              .where("groups > 1").drop("groups"))
     members = checkpoint(placed.join(mixed, "band"))
-    met = (members.where(F.col("size") > CROWD)
-           .select("id", "component", F.explode(F.array("largest", "other")).alias("met"))
-           .where("component != met.component").select("id", F.explode("met.picks").alias("other")))
-    if turn == 0:
-        few = members.where(F.col("size") <= CROWD).select("band", "id", "component")
-        others = few.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-        met = met.unionByName(few.join(others, "band").where("id < other and component != other_component")
-                              .select("id", "other"))
-    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    picked = (members.where((F.col("size") > CROWD) & (F.col("component") != F.col("largest.component")))
+              .select("id", F.col("largest.pick").alias("other")))
+    few = members.where(F.col("size") <= CROWD).select("band", "id", "component")
+    others = few.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    met = few.join(others, "band").where("id < other and component != other_component").select("id", "other")
+    return (picked.unionByName(met)
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,9 +180,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the first of them is compared.  In every band's bucket, documents are first
     compared with the one that has most company over all its buckets and with
     the one of smallest id.  Then documents that are still in different groups
-    meet: all of them in small buckets, and in large ones picked members, others
-    every turn, until a turn finds no link.  The work of a turn is linear in the
-    bucket.
+    meet: all of them in small buckets, and in large ones a member of the largest
+    group, another in every bucket.  The work is linear in the bucket.
     ASCII case and the amount of white space are ignored.  Null texts, and
     texts without words, stay alone.  Ids must be distinct integers; rows with a null id
     are left out.  Other columns are ignored.
@@ -215,11 +206,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .select("id", F.explode(F.array("hub", "low")).alias("other")).where("id != other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     links = checkpoint(_accepted(pairs, signed))
-    turn = 0
-    # Every link found joins two groups, so the turns end.
-    while not (found := checkpoint(_accepted(
-            _pairs_between_groups(crowded, connected(links), turn), signed))).isEmpty():
-        links, turn = checkpoint(links.unionByName(found)), turn + 1
+    found = _accepted(_pairs_between_groups(crowded, connected(links)), signed)
+    links = checkpoint(links.unionByName(found))
     degree = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
               .agg(F.count("*").alias("links")))
     groups = connected(links).withColumnRenamed("id", "first")

@@ -153,19 +153,16 @@ def test_documents_of_a_bucket_meet_across_groups(spark):
     groups = {1: 1, 2: 1, 3: 1, 4: 4, 6: 6, 7: 6}
     buckets = spark.createDataFrame([(b, i) for b, ids in members.items() for i in ids], "band long, id long")
     got = near_duplicates._pairs_between_groups(
-        buckets, spark.createDataFrame([*groups.items()], "id long, component long"), 0)
+        buckets, spark.createDataFrame([*groups.items()], "id long, component long"))
     want = {(a, b) for ids in members.values() for a in ids for b in ids
             if a < b and groups.get(a, a) != groups.get(b, b)}
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
-def test_large_buckets_pick_members_of_other_groups(spark, monkeypatch):
+def test_large_buckets_pick_members_of_the_largest_group(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CROWD", 3)
-    buckets = spark.createDataFrame([(1, i) for i in range(40)], "band long, id long")
+    buckets = spark.createDataFrame([(band, i) for band in range(8) for i in range(40)], "band long, id long")
     groups = spark.createDataFrame([(i, 0) for i in range(30)], "id long, component long")
-    turns = [{tuple(r) for r in near_duplicates._pairs_between_groups(buckets, groups, turn).collect()}
-             for turn in (0, 1)]
-    for pairs in turns:
-        assert all(b >= 30 for _, b in pairs) and len(pairs) <= 40 * 2 * near_duplicates.PICKS
-        assert {b for _, b in pairs} == set(range(30, 40))
-    assert turns[0] != turns[1]
+    pairs = {tuple(r) for r in near_duplicates._pairs_between_groups(buckets, groups).collect()}
+    assert {b for _, b in pairs} == set(range(30, 40))
+    assert 1 < len({a for a, _ in pairs}) <= 8 and max(a for a, _ in pairs) < 30
