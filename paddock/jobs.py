@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import (analyses, graphs, ingest, insights, learning, marts, quality, ratings,
+from paddock.plans import (analyses, conforming, fetched_results, graphs, ingest, insights, learning, marts, quality, ratings,
                            sketches, standings, star, warehouse)
 from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
@@ -344,6 +344,33 @@ def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
     return _materialised(ingest.ignored_corrections(ld, w.results), [ld])
 
 
+def results_details(spark: SparkSession, root: str) -> DataFrame:
+    return fetched_results.results_details(_wh(spark, root).pages)
+
+
+def results_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return fetched_results.results_reconciliation(w.pages, w.results)
+
+
+def results_history(spark: SparkSession, root: str, earlier: str | None = None) -> DataFrame:
+    """Every version of each result over the fetch runs (writes the history table).
+
+    ``earlier`` is the folder of a history to add the landed runs to; without it
+    the history starts from the stored results.
+    """
+    w = _wh(spark, root)
+    history = spark.read.parquet(earlier) if earlier else fetched_results.first_versions(w.results)
+    path = scratch_path(spark, "results-history")
+    fetched_results.extend_history(history, w.pages).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def conformed_results(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return conforming.conformed_results(w.results, w.drivers, w.constructors)
+
+
 # Warehouse refresh ---------------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, root: str, experiments: bool = False,

@@ -63,8 +63,8 @@ def _reason(missing: Column, bad_number: Column | None = None,
     return r
 
 
-def typed_results(recs: DataFrame) -> DataFrame:
-    """Result records as race_results rows, with a validation ``reason``."""
+def typed_results(recs: DataFrame, *details: Column) -> DataFrame:
+    """Result records as race_results rows, with a validation ``reason`` and any further ``details``."""
     rnd = F.col("race.round")
     rec = F.col("record")
     driver, constructor = rec["Driver"]["driverId"], rec["Constructor"]["constructorId"]
@@ -78,7 +78,7 @@ def typed_results(recs: DataFrame) -> DataFrame:
         rnd.try_cast("int").alias("round"), driver.alias("driver_id"),
         constructor.alias("constructor_id"), pos.try_cast("int").alias("position"),
         pts.try_cast("double").alias("points"), rec["status"].alias("status"),
-        _reason(missing, bad).alias("reason"))
+        _reason(missing, bad).alias("reason"), *details)
 
 
 def typed_races(recs: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ KEYS = {
 # Payload schemas: every leaf is read as text and cast after validation.
 # Each maps an endpoint to the JSON path of its record array and the record type.
 RESULT_RECORD = ("struct<number: string, position: string, positionText: string, "
-                 "points: string, grid: string, laps: string, status: string, "
+                 "points: string, grid: string, laps: string, status: string, Time: struct<millis: string>, "
                  "Driver: struct<driverId: string, givenName: string, familyName: string>, "
                  "Constructor: struct<constructorId: string, name: string>>")
 RESULTS_RACE = (f"struct<season: string, round: string, raceName: string, date: string, "

@@ -38,7 +38,7 @@ def explode_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     ``record`` for a page without records (error pages, empty arrays).
 
     Columns: fetch columns, ``fetch_id``, attempt, page_offset, request_url,
-    fetched_at, http_status, ``page_ok`` (status 200 with a readable record
+    fetched_at, http_status, ``total`` (records announced), ``page_ok`` (status 200 with a readable record
     array), ``page_empty`` (that array is empty), ``race_index``,
     ``result_index`` (0-based positions; ``result_index`` is 0 for endpoints
     with flat records), ``race`` (results only: the race fields) and ``record``.
@@ -48,11 +48,12 @@ def explode_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     doc = F.from_json(F.col("body"), envelope_schema(endpoint))
     records = F.when(F.col("http_status") == 200, doc["MRData"][table][array])
     p = p.select(*FETCH, fetch_id().alias("fetch_id"), "attempt", "page_offset", "page_limit",
-                 "request_url", "fetched_at", "http_status", records.alias("records"))
+                 "request_url", "fetched_at", "http_status", doc["MRData"]["total"].alias("total"),
+                 records.alias("records"))
     p = (p.withColumn("page_ok", (F.col("http_status") == 200) & F.col("records").isNotNull())
          .withColumn("page_empty", F.col("page_ok") & (F.size("records") == 0)))
     meta = [*FETCH, "fetch_id", "attempt", "page_offset", "page_limit", "request_url",
-            "fetched_at", "http_status", "page_ok", "page_empty"]
+            "fetched_at", "http_status", "total", "page_ok", "page_empty"]
     if endpoint == "results":
         races = p.select(*meta, F.posexplode_outer("records").alias("race_index", "race"))
         out = races.select(*meta, "race_index",
