@@ -20,16 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.arrays import U, byte_slices, mix, shingles_of, words_of
+from paddock.llm.arrays import U, byte_slices, mix, shingles_of, small_batches, words_of
 from paddock.llm.components import connected
 from paddock.llm.tables import checkpoint
 
 BANDS, BAND_ROWS, COORDINATES = 20, 5, 128
 SIMILARITY = 0.8
-#: Signatures estimate a similarity; links are accepted this many standard errors below the bound.
-SLACK = 1.5
+#: Signatures estimate a similarity; texts are compared from this many standard errors below the bound.
+SLACK = 3
 #: Documents of buckets up to this size all meet; larger buckets are compared through picked members.
 CROWD = 32
+#: Bytes of text on one side of the pairs that are compared in one go.
+PAIR_BYTES = 1 << 20
+#: Coordinates in which signatures agree at least if the similarity may reach the bound.
+LEAST = math.ceil(COORDINATES * SIMILARITY - SLACK * math.sqrt(COORDINATES * SIMILARITY * (1 - SIMILARITY)))
 _NEXT = U(0xD1342543DE82EF95)
 
 
@@ -130,20 +134,52 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree often enough."""
-    least = SIMILARITY - SLACK * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
     for batch in batches:
         left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, COORDINATES)
                        for i in (2, 3))
-        keep = pa.array((left == right).mean(axis=1) >= least)
+        keep = pa.array(np.count_nonzero(left == right, axis=1) >= LEAST)
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)],
                                          names=["a", "b"])
 
 
-def _accepted(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures agree."""
-    return (pairs.join(signed.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
-            .join(signed.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(_agree, "a long, b long"))
+def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingles of texts with words, row by row."""
+    keys, weights, total = [], [], np.zeros(len(left))
+    for column in (left, right):
+        parts = [(piece.first + rows, shingles, n) for piece in byte_slices(column)
+                 for rows, shingles, n in [_weighted_shingles(piece)]]
+        rows, shingles, n = (np.concatenate(part) for part in zip(*parts))
+        total += np.bincount(rows, weights=n, minlength=len(left))
+        keys.append(np.stack([rows.astype(U), shingles], axis=1))
+        weights.append(n)
+    keys, weights = np.concatenate(keys), np.concatenate(weights)
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
+    keys, weights = keys[order], weights[order]
+    both = np.flatnonzero((keys[1:] == keys[:-1]).all(axis=1))
+    shared = np.bincount(keys[both, 0].astype(np.int64), weights=np.minimum(weights[both], weights[both + 1]),
+                         minlength=len(left))
+    return shared / (total - shared)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose texts are similar enough."""
+    for batch in small_batches(batches, 2, PAIR_BYTES):
+        keep = pa.array(similarities(batch.column(2), batch.column(3)) >= SIMILARITY)
+        yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)],
+                                         names=["a", "b"])
+
+
+def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with a column of either side."""
+    return (pairs.join(rows.select(F.col("id").alias("a"), F.col(column).alias("left")), "a")
+            .join(rows.select(F.col("id").alias("b"), F.col(column).alias("right")), "b")
+            .select("a", "b", "left", "right"))
+
+
+def _accepted(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough; only those whose signatures agree are compared."""
+    near = _with_both(pairs, signed, "signature").mapInArrow(_agree, "a long, b long")
+    return _with_both(near, texts, "text").mapInArrow(_alike, "a long, b long")
 
 
 def _pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -175,8 +211,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Group of near-duplicates of every document, named by its smallest id.
 
     Documents are linked if their weighted Jaccard similarity over five-word
-    shingles is 0.8 or more, as estimated by their signatures; groups are the
-    connected ones.  Texts that are equal byte for byte are one node, and only
+    shingles is 0.8 or more; signatures name the pairs whose texts are compared,
+    and groups are the connected ones.  Texts that are equal byte for byte are one node, and only
     the first of them is compared.  In every band's bucket, documents are first
     compared with the one that has most company over all its buckets and with
     the one of smallest id.  Then documents that are still in different groups
@@ -205,8 +241,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = (known.join(hub, "band")
              .select("id", F.explode(F.array("hub", "low")).alias("other")).where("id != other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    links = checkpoint(_accepted(pairs, signed))
-    found = _accepted(_pairs_between_groups(crowded, connected(links)), signed)
+    links = checkpoint(_accepted(pairs, signed, slim))
+    found = _accepted(_pairs_between_groups(crowded, connected(links)), signed, slim)
     links = checkpoint(links.unionByName(found))
     degree = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
               .agg(F.count("*").alias("links")))

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paddock.llm import (decontamination, exact_substrings, fuzzy_passages, language_id, near_duplicates, page_text,
@@ -148,6 +149,28 @@ def test_empty_tables(spark):
         assert run(docs).count() == 0
 
 
+def test_similarity_is_counted_on_the_texts():
+    base = prose(400)
+    texts = [base, *(changed(base, n) for n in (3, 6, 9, 12, 15, 18))]
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    want = [len(shingles(base) & shingles(t)) / len(shingles(base) | shingles(t)) for t in texts]
+    got = near_duplicates.similarities(pa.array([base] * len(texts)), pa.array(texts))
+    assert got == pytest.approx(want)
+
+
+def test_documents_below_the_bound_stay_apart(spark):
+    bases = [prose(300) for _ in range(16)]
+    # Eight changes far apart touch 40 of 296 shingles: a similarity of 256 / 336.
+    others = [" ".join("changed" + str(i) if i % 36 == 10 and i < 280 else w for i, w in enumerate(b.split()))
+              for b in bases]
+    got = near_duplicates.near_duplicate_groups(documents(spark, bases + others)).collect()
+    assert all(r.group_id == r.doc_id for r in got)
+
+
 def test_documents_of_a_bucket_meet_across_groups(spark):
     members = {1: [1, 2, 3, 4, 5], 2: [4, 5], 3: [6, 7, 8], 4: [9]}
     groups = {1: 1, 2: 1, 3: 1, 4: 4, 6: 6, 7: 6}
