@@ -28,8 +28,15 @@ BANDS, BAND_ROWS, COORDINATES = 20, 5, 128
 SIMILARITY = 0.8
 #: Signatures estimate a similarity; texts are compared from this many standard errors below the bound.
 SLACK = 3
-#: Documents of buckets up to this size all meet; larger buckets are compared through picked members.
-CROWD = 32
+#: Documents outside the largest group of a bucket, from which on the bucket is dealt to finer ones.
+CROWD = 1000
+#: Finer buckets per document and bucket.  Similar documents share several buckets, and in each of them
+#: one of the finer ones or more on average, so nearly all of them still meet.
+FINER_BANDS, FINER_TURNS = 4, 4
+#: Members of the largest group that are compared in one go.
+PART = 4000
+#: Likeliest links of a document that are tried before all others.
+BEST = 3
 #: Bytes of text on one side of the pairs that are compared in one go.
 PAIR_BYTES = 1 << 20
 #: Coordinates in which signatures agree at least if the similarity may reach the bound.
@@ -176,35 +183,88 @@ def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
             .select("a", "b", "left", "right"))
 
 
-def _accepted(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough; only those whose signatures agree are compared."""
-    near = _with_both(pairs, signed, "signature").mapInArrow(_agree, "a long, b long")
-    return _with_both(near, texts, "text").mapInArrow(_alike, "a long, b long")
-
-
-def _pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no group.
-
-    Buckets of up to ``CROWD`` documents give every such pair.  In larger ones,
-    documents outside the largest group meet a member of it, picked anew in every
-    bucket.
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of buckets dealt to finer ones, by coordinates that every bucket draws for itself."""
+    for batch in batches:
+        band = np.asarray(batch.column(0)).view(U)
+        signature = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint16).reshape(-1, COORDINATES)
+        for turn in range(FINER_BANDS):
+            finer = mix(band + U(turn + 1) * _NEXT)
+            drawn = finer
+            for _ in range(BAND_ROWS):
+                drawn = mix(drawn + _NEXT)
+                value = signature[np.arange(len(band)), (drawn % U(COORDINATES)).astype(np.int64)]
+                finer = mix(finer * _NEXT + value.astype(U))
+            yield pa.RecordBatch.from_arrays([pa.array(finer.view(np.int64)), batch.column(1), batch.column(2)],
+                                             names=["band", "id", "component"])
+
+
+def _meet(table: pa.Table, best: int | None) -> pa.Table:
+    """Pairs of different groups in the same part of a bucket whose signatures agree, or the ``best`` of each document."""
+    band, part, ids, component = (np.asarray(table[c]) for c in ("band", "part", "id", "component"))
+    outside = np.asarray(table["outside"])
+    signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
+    order = np.lexsort((part, band))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (band[order][1:] != band[order][:-1]) | (part[order][1:] != part[order][:-1])
+    cuts = np.append(np.flatnonzero(new), len(order))
+    found = [np.empty((2, 0), dtype=np.int64)]
+    for first, stop in zip(cuts[:-1], cuts[1:]):
+        here = order[first:stop]
+        signatures = signature[here]
+        for i in here[outside[here]]:
+            agreed = np.count_nonzero(signatures == signature[i], axis=1)
+            other = np.flatnonzero((agreed >= LEAST) & (component[here] != component[i]))
+            if best:
+                other = other[np.argsort(-agreed[other], kind="stable")[:best]]
+            other = here[other]
+            found.append(np.stack([np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])]))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _mixed(placed: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several groups, with the largest group and the numbers in and outside it."""
+    sizes = (placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("largest"))
+             .where("size > largest.n")
+             .select("band", F.col("largest.component").alias("largest"), F.col("largest.n").alias("inside"),
+                     (F.col("size") - F.col("largest.n")).alias("others")))
+    return checkpoint(placed.join(sizes, "band"))
+
+
+def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, signed: DataFrame,
+                          best: int | None = None) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no group, and whose signatures agree.
+
+    With ``best``, only so many pairs of every document outside a bucket's largest group.
+
+    Where more than ``CROWD`` documents are outside the largest group of a bucket,
+    all its members are dealt to finer buckets first.  The largest group is cut
+    into parts, and the other documents meet every part.
     """
-    placed = (buckets.select("band", "id").join(groups, "id", "left")
-              .select("band", "id", F.coalesce("component", "id").alias("component")))
-    mixed = (placed.groupBy("band", "component")
-             .agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "band")).alias("pick"))
-             .groupBy("band")
-             .agg(F.sum("n").alias("size"), F.count("*").alias("groups"),
-                  F.max_by(F.struct("component", "pick"), F.struct("n", "component")).alias("largest"))
-             .where("groups > 1").drop("groups"))
-    members = checkpoint(placed.join(mixed, "band"))
-    picked = (members.where((F.col("size") > CROWD) & (F.col("component") != F.col("largest.component")))
-              .select("id", F.col("largest.pick").alias("other")))
-    few = members.where(F.col("size") <= CROWD).select("band", "id", "component")
-    others = few.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    met = few.join(others, "band").where("id < other and component != other_component").select("id", "other")
-    return (picked.unionByName(met)
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    signatures = signed.select("id", "signature")
+    members = _mixed(buckets.select("band", "id").join(groups, "id", "left")
+                     .select("band", "id", F.coalesce("component", "id").alias("component")))
+    ready = []
+    for _ in range(FINER_TURNS):
+        large = members.where(F.col("others") > CROWD)
+        if large.isEmpty():
+            break
+        ready.append(members.where(F.col("others") <= CROWD))
+        members = _mixed(large.join(signatures, "id").select("band", "id", "component", "signature")
+                         .mapInArrow(_split, "band long, id long, component long"))
+    for part in ready:
+        members = members.unionByName(part)
+    outside = F.col("component") != F.col("largest")
+    parts = F.ceil(F.col("inside") / PART).cast("int")
+    dealt = members.select(
+        "band", "id", "component", outside.alias("outside"),
+        F.explode(F.when(outside, F.sequence(F.lit(0), parts - 1))
+                  .otherwise(F.array(F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("part"))
+    places = F.lit(1 + members.count() // PART)
+    return (dealt.join(signatures, "id").withColumn("place", F.pmod(F.xxhash64("band", "part"), places))
+            .groupBy("place").applyInArrow(lambda table: _meet(table, best), "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,9 +275,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     and groups are the connected ones.  Texts that are equal byte for byte are one node, and only
     the first of them is compared.  In every band's bucket, documents are first
     compared with the one that has most company over all its buckets and with
-    the one of smallest id.  Then documents that are still in different groups
-    meet: all of them in small buckets, and in large ones a member of the largest
-    group, another in every bucket.  The work is linear in the bucket.
+    the one of smallest id, and equal signatures with the first of them.  Then
+    all documents of a bucket that are still in different groups meet; crowded
+    buckets are dealt to finer ones before.
     ASCII case and the amount of white space are ignored.  Null texts, and
     texts without words, stay alone.  Ids must be distinct integers; rows with a null id
     are left out.  Other columns are ignored.
@@ -240,10 +300,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                     F.min("id").alias("low"))
     pairs = (known.join(hub, "band")
              .select("id", F.explode(F.array("hub", "low")).alias("other")).where("id != other")
-             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    links = checkpoint(_accepted(pairs, signed, slim))
-    found = _accepted(_pairs_between_groups(crowded, connected(links)), signed, slim)
-    links = checkpoint(links.unionByName(found))
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
+    equal = (signed.join(signed.groupBy("signature").agg(F.min("id").alias("a")), "signature")
+             .where("id != a").select("a", F.col("id").alias("b")))
+    near = _with_both(pairs.unionByName(equal).distinct(), signed, "signature").mapInArrow(_agree, "a long, b long")
+    links = checkpoint(_with_both(near, slim, "text").mapInArrow(_alike, "a long, b long"))
+    # The likeliest links come first: they join most groups, which leaves few pairs to the complete pass.
+    for best in (BEST, None):
+        near = checkpoint(_pairs_between_groups(crowded, connected(links), signed, best))
+        links = checkpoint(links.unionByName(_with_both(near, slim, "text").mapInArrow(_alike, "a long, b long"))
+                           .distinct())
     degree = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
               .agg(F.count("*").alias("links")))
     groups = connected(links).withColumnRenamed("id", "first")

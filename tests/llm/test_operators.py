@@ -149,6 +149,37 @@ def test_empty_tables(spark):
         assert run(docs).count() == 0
 
 
+def signed(spark, signatures):
+    rows = [(i, bytearray(np.asarray(s, dtype=np.uint16).tobytes())) for i, s in signatures.items()]
+    return spark.createDataFrame(rows, "id long, signature binary")
+
+
+def test_documents_of_a_bucket_meet_across_groups(spark):
+    members = {1: [1, 2, 3, 4, 5], 2: [4, 5], 3: [6, 7, 8], 4: [9]}
+    groups = {1: 1, 2: 1, 3: 1, 4: 4, 6: 6, 7: 6}
+    buckets = spark.createDataFrame([(b, i) for b, ids in members.items() for i in ids], "band long, id long")
+    got = near_duplicates._pairs_between_groups(
+        buckets, spark.createDataFrame([*groups.items()], "id long, component long"),
+        signed(spark, {i: np.ones(near_duplicates.COORDINATES) for i in range(1, 10)}))
+    want = {(a, b) for ids in members.values() for a in ids for b in ids
+            if a < b and groups.get(a, a) != groups.get(b, b)}
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+@pytest.mark.parametrize("crowd", [20, 1000])
+def test_pairs_that_share_only_large_buckets_meet(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    monkeypatch.setattr(near_duplicates, "PART", 7)
+    random = np.random.default_rng(5)
+    signatures = {i: random.integers(0, 1 << 16, near_duplicates.COORDINATES) for i in range(200)}
+    for i in range(100, 200):  # every document has one partner, alike in 0.85 of the coordinates
+        signatures[i] = np.where(np.arange(near_duplicates.COORDINATES) % 20 < 17, signatures[i - 100], signatures[i])
+    buckets = spark.createDataFrame([(band, i) for band in range(8) for i in range(200)], "band long, id long")
+    groups = spark.createDataFrame([(i, 0) for i in range(30)], "id long, component long")
+    pairs = near_duplicates._pairs_between_groups(buckets, groups, signed(spark, signatures)).collect()
+    assert sorted(map(tuple, pairs)) == [(i, i + 100) for i in range(100)]
+
+
 def test_similarity_is_counted_on_the_texts():
     base = prose(400)
     texts = [base, *(changed(base, n) for n in (3, 6, 9, 12, 15, 18))]
@@ -169,23 +200,3 @@ def test_documents_below_the_bound_stay_apart(spark):
               for b in bases]
     got = near_duplicates.near_duplicate_groups(documents(spark, bases + others)).collect()
     assert all(r.group_id == r.doc_id for r in got)
-
-
-def test_documents_of_a_bucket_meet_across_groups(spark):
-    members = {1: [1, 2, 3, 4, 5], 2: [4, 5], 3: [6, 7, 8], 4: [9]}
-    groups = {1: 1, 2: 1, 3: 1, 4: 4, 6: 6, 7: 6}
-    buckets = spark.createDataFrame([(b, i) for b, ids in members.items() for i in ids], "band long, id long")
-    got = near_duplicates._pairs_between_groups(
-        buckets, spark.createDataFrame([*groups.items()], "id long, component long"))
-    want = {(a, b) for ids in members.values() for a in ids for b in ids
-            if a < b and groups.get(a, a) != groups.get(b, b)}
-    assert sorted(map(tuple, got.collect())) == sorted(want)
-
-
-def test_large_buckets_pick_members_of_the_largest_group(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CROWD", 3)
-    buckets = spark.createDataFrame([(band, i) for band in range(8) for i in range(40)], "band long, id long")
-    groups = spark.createDataFrame([(i, 0) for i in range(30)], "id long, component long")
-    pairs = {tuple(r) for r in near_duplicates._pairs_between_groups(buckets, groups).collect()}
-    assert {b for _, b in pairs} == set(range(30, 40))
-    assert 1 < len({a for a, _ in pairs}) <= 8 and max(a for a, _ in pairs) < 30
