@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style template noscript head title iframe object svg canvas textarea select".split())
+#: Elements that can stand in a head; any other ends it, as does text.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
     "sup time tt u var".split())
@@ -60,6 +62,10 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                return  # repeated in a head, these mean nothing
+            self._close_from(len(self.open) - 1)
         if tag in VOID:
             if tag != "br":
                 return
@@ -93,6 +99,8 @@ class PageTree(HTMLParser):
                 return  # a stray inline end does not close the block around it
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close_from(len(self.open) - 1)
         if self.silent:
             return
         if self.current is None:
@@ -202,7 +210,8 @@ def extract_text(pages: DataFrame, model: TreeModel | None = None, id_col: str =
     Character references are decoded and white space inside a block becomes one
     space.  Null or empty pages, and pages without content, give an empty text.
     Damaged markup is read as browsers do in the common cases: unclosed
-    paragraphs and list items end where the next starts.  Repeated rows give
+    paragraphs and list items end where the next starts, and an unclosed head
+    ends where the body's content starts.  Repeated rows give
     repeated results.  Other columns are ignored.  Returns (id, url, text, n_chars).
     """
     model = model or trained_model()

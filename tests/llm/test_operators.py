@@ -143,6 +143,12 @@ def test_page_text(spark):
     assert got == {1: ("A & B\nOne two three.\nFour five.", 31), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<head><body>", "<html><body>"])
+def test_page_text_after_an_unclosed_head(start):
+    html = f"<html><head><title>Name</title><meta charset=utf-8>{start}<article><p>One two three.</p></article>"
+    assert page_text.trained_model().content(html) == ["One two three."]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).limit(0)
     for run in (near_duplicates.near_duplicate_groups, exact_substrings.remove_repeats, fuzzy_passages.fuzzy_passages):
