@@ -15,7 +15,9 @@ one passage.
 3. Passages with the same gram meet in one bucket.  Whole repeats are settled
    again; those that differ are cut into shards, each sorted as a suffix array
    by Larsson-Sadakane refinement, with common prefixes by Kasai's lemma, and
-   the shards are merged by binary search.
+   the shards are merged by binary search.  Where very many passages differ
+   around the same gram, every place travels by the hash of its own string
+   instead, so no bucket has to hold them all.
 4. Each document is cleaned of the bytes its repeated places cover.
 """
 
@@ -40,6 +42,8 @@ MAP_BITS = 27
 SHARD_BYTES = 1 << 20
 #: Repeated passages per bucket, on average.
 BUCKET_PASSAGES = 20_000
+#: Different passages of one gram, from which on their places are dealt out one by one.
+CROWD = 20_000
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -81,7 +85,10 @@ def passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each gram with up to two different passages of a batch; a gram seen again in one passage comes twice."""
+    """Each gram with up to two different passages of a batch; a gram seen again in one passage comes twice.
+
+    The first row of a gram also has the number of its different passages.
+    """
     for batch in small_batches(batches, 0):
         found = [passages(piece.data, piece.bounds)[:2] for piece in byte_slices(batch.column(0))]
         if not found:
@@ -93,9 +100,14 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first[1:] = gram[1:] != gram[:-1]
         last = np.append(first[1:], True)[:len(gram)]
         keep = first | last  # the smallest and the largest passage hash of the gram
+        other = first.copy()
+        other[1:] |= whole[1:] != whole[:-1]
+        at = np.flatnonzero(first)
+        passages_of = np.zeros(len(gram), dtype=np.int32)
+        passages_of[at] = np.add.reduceat(other, at, dtype=np.int32) if len(at) else 0
         yield pa.RecordBatch.from_arrays(
-            [pa.array(gram[keep].view(np.int64)), pa.array((whole[keep] >> U(32)).astype(np.uint32).view(np.int32))],
-            names=["gram", "whole"])
+            [pa.array(gram[keep].view(np.int64)), pa.array((whole[keep] >> U(32)).astype(np.uint32).view(np.int32)),
+             pa.array(passages_of[keep])], names=["gram", "whole", "passages"])
 
 
 def _bit_map(grams: DataFrame, bits: int) -> np.ndarray:
@@ -136,7 +148,19 @@ def _later(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, later
 
 
-def _repeated(again: np.ndarray, varied: np.ndarray):
+def _single_places(piece, gram, whole, row, start, n, local, crowded):
+    """Passages of crowded grams replaced by their single places, which go by the hash of their string."""
+    many = np.isin(gram, crowded)
+    size = n[many]
+    step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    at = np.repeat(local[many], size) + step
+    string = SubstringHasher(piece.data, seed=3)(at, at + LENGTH) if len(at) else np.empty(0, dtype=U)
+    single = (string, string, np.repeat(row[many], size), np.repeat(start[many], size) + step, np.ones_like(at), at)
+    columns = [np.concatenate([c[~many], s]) for c, s in zip((gram, whole, row, start, n, local), single)]
+    return *columns, np.arange(len(columns[0])) >= np.count_nonzero(~many)
+
+
+def _repeated(again: np.ndarray, varied: np.ndarray, crowded: np.ndarray):
     """Passages whose gram repeats, with their bytes where they vary; runs already known to repeat have no gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
@@ -144,18 +168,19 @@ def _repeated(again: np.ndarray, varied: np.ndarray):
             for k, piece in enumerate(pieces):
                 gram, whole, rows, starts, n = passages(piece.data, piece.bounds)
                 keep = _marked(again, gram)
-                found.append((gram[keep], whole[keep], piece.first + rows[keep],
-                              (starts - piece.bounds[rows])[keep], n[keep], starts[keep], np.full(keep.sum(), k)))
+                found.append(_single_places(piece, gram[keep], whole[keep], piece.first + rows[keep],
+                                            (starts - piece.bounds[rows])[keep], n[keep], starts[keep], crowded))
+                found[-1] += (np.full(len(found[-1][0]), k),)
             if not found:
                 continue
-            gram, whole, row, start, n, local, k = (np.concatenate(part) for part in zip(*found))
+            gram, whole, row, start, n, local, single, k = (np.concatenate(part) for part in zip(*found))
             ids = np.asarray(batch.column(0))
             order, later = _later(start, ids[row], whole, gram)
             first, rest = order[~later], order[later]
             known_row, known_start, known_n = _runs(row[rest], start[rest], n[rest])
             text = [pieces[p].data[s:s + size].tobytes() if v else None for p, s, size, v in zip(
                 k[first].tolist(), local[first].tolist(), (n[first] + LENGTH - 1).tolist(),
-                _marked(varied, gram[first]).tolist())]
+                (_marked(varied, gram[first]) & ~single[first]).tolist())]
             none = pa.nulls(len(known_row), pa.int64())
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([pa.array(gram[first].view(np.int64)), none]),
@@ -355,13 +380,17 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_places(docs: DataFrame) -> DataFrame:
     """Runs of places (id, start, n) whose ``LENGTH`` bytes start earlier too, for rows (id, text)."""
     counted = checkpoint(
-        docs.select("text").mapInArrow(_keys, "gram long, whole int").repartition("gram").groupBy("gram")
-        .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-        .where("n > 1").select("gram", "n", (F.col("low") != F.col("high")).alias("varied")))
-    grams, rows = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        docs.select("text").mapInArrow(_keys, "gram long, whole int, passages int").repartition("gram").groupBy("gram")
+        .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"),
+             F.sum("passages").alias("passages"))
+        .where("n > 1").select("gram", "n", (F.col("low") != F.col("high")).alias("varied"), "passages"))
+    many = F.col("varied") & (F.col("passages") > CROWD)
+    grams, rows = counted.agg(F.count("*"), F.coalesce(
+        F.sum(F.when(many, F.col("passages") * WINDOW).otherwise(F.col("n"))), F.lit(0))).first()
+    crowded = counted.where(many).select("gram").toArrow()["gram"].to_numpy().view(U)
     bits = min(MAP_BITS, max(12, (32 * grams).bit_length()))
     again, varied = _bit_map(counted, bits), _bit_map(counted.where("varied"), bits)
-    found = docs.mapInArrow(_repeated(again, varied),
+    found = docs.mapInArrow(_repeated(again, varied, crowded),
                             "gram long, whole long, id long, start long, n long, text binary")
     buckets = F.lit(1 + rows // BUCKET_PASSAGES)
     return (found.withColumn("bucket", F.pmod(F.coalesce("gram", F.xxhash64("id", "start")), buckets))

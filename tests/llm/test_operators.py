@@ -32,7 +32,9 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, place string, id int")
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [2, 20_000])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(exact_substrings, "CROWD", crowd)
     base = prose(60)
     texts = ["a" * 250, "ab" * 90, base, base, "x" + base[20:160] + "y", changed(base, 3), (base[:130] + "|") * 3, "é" * 80]
     docs = documents(spark, texts)
@@ -51,6 +53,21 @@ def test_repeated_strings_match_brute_force(spark):
     assert {r[0]: tuple(r[1:]) for r in got} == want
 
 
+def test_differing_passages_of_a_crowded_gram_travel_alone(spark, monkeypatch):
+    monkeypatch.setattr(exact_substrings, "CROWD", 50)
+    sizes, settle = spark.sparkContext.accumulator(0), exact_substrings._settle
+
+    def counted(table):
+        sizes.add(len(table["text"].drop_null()))
+        return settle(table)
+
+    monkeypatch.setattr(exact_substrings, "_settle", counted)
+    line = prose(12)[:60]
+    texts = [prose(30) + " " + line + " " + prose(30) for _ in range(300)]
+    got = exact_substrings.remove_repeats(documents(spark, texts)).collect()
+    assert all(r.n_removed == 0 for r in got) and sizes.value < 300
+
+
 def test_near_duplicates_share_a_group(spark):
     base = prose(300)
     docs = documents(spark, [prose(300), base, prose(200), changed(base, 3), base, base.upper(), prose(3)])
