@@ -26,10 +26,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document of smallest id of each group of near-duplicates."""
+    """The document of smallest id of each group of near-duplicates; rows of one id count as one document."""
     groups = near_duplicates.near_duplicate_groups(docs)
     first = groups.where("doc_id = group_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
+    return docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(row.alias("row")).select("row.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import U, SubstringHasher, byte_slices, small_batches
@@ -44,6 +44,8 @@ SHARD_BYTES = 1 << 20
 BUCKET_PASSAGES = 20_000
 #: Different passages of one gram, from which on their places are dealt out one by one.
 CROWD = 20_000
+#: Rows of the same id are told apart by multiples of this in their places.
+COPY = 1 << 40
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -175,6 +177,7 @@ def _repeated(again: np.ndarray, varied: np.ndarray, crowded: np.ndarray):
                 continue
             gram, whole, row, start, n, local, single, k = (np.concatenate(part) for part in zip(*found))
             ids = np.asarray(batch.column(0))
+            start = start + np.asarray(batch.column(2))[row] * COPY
             order, later = _later(start, ids[row], whole, gram)
             first, rest = order[~later], order[later]
             known_row, known_start, known_n = _runs(row[rest], start[rest], n[rest])
@@ -378,7 +381,10 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
-    """Runs of places (id, start, n) whose ``LENGTH`` bytes start earlier too, for rows (id, text)."""
+    """Runs of places (id, start, n) whose ``LENGTH`` bytes start earlier too, for rows (id, text, copy).
+
+    The places of a row start from ``copy`` times ``COPY``.
+    """
     counted = checkpoint(
         docs.select("text").mapInArrow(_keys, "gram long, whole int, passages int").repartition("gram").groupBy("gram")
         .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"),
@@ -397,21 +403,33 @@ def repeated_places(docs: DataFrame) -> DataFrame:
             .groupBy("bucket").applyInArrow(_settle, "id long, start long, n long"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows (id, text) with a number that tells rows of the same id apart."""
+    twice = checkpoint(docs.where("id is not null").groupBy("id").count().where("count > 1").select("id"))
+    if twice.isEmpty():
+        return docs.withColumn("copy", F.lit(0).cast("long"))
+    order = Window.partitionBy("id").orderBy("text")
+    return (docs.join(twice, "id", "left_anti").withColumn("copy", F.lit(0).cast("long"))
+            .unionByName(docs.join(twice, "id", "left_semi")
+                         .withColumn("copy", (F.row_number().over(order) - 1).cast("long"))))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the bytes covered by a 100-byte string that also starts earlier.
 
     Texts are read as UTF-8 bytes; null counts as empty.  Earlier means in a
     document of smaller id, or before in the same document.  Overlapping
     occurrences count, strings never cross documents, and all are judged on the
-    texts as given.  Texts under 100 bytes stay whole.  Ids must be distinct
-    integers; a row with a null id neither loses bytes nor causes losses.
+    texts as given.  Texts under 100 bytes stay whole.  Ids are integers; rows
+    of the same id follow each other in the order of their texts, and a row with a null id neither loses bytes nor causes losses.
     ``kept`` may end or start inside a character.  Other columns are ignored.
     Returns (id, n_bytes, n_removed, n_spans, kept).
     """
-    slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    places = (repeated_places(slim.where("id is not null")).groupBy("id")
-              .agg(F.collect_list(F.struct("start", "n")).alias("places")))
-    cleaned = slim.join(places, "id", "left").select("id", "text", "places").mapInArrow(
+    slim = _numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
+    copy = F.floor(F.col("start") / COPY).cast("long")
+    places = (repeated_places(slim.where("id is not null")).groupBy("id", copy.alias("copy"))
+              .agg(F.collect_list(F.struct(F.pmod("start", F.lit(COPY)).alias("start"), "n")).alias("places")))
+    cleaned = slim.join(places, ["id", "copy"], "left").select("id", "text", "places").mapInArrow(
         _clean, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cleaned.withColumnRenamed("id", id_col)
 

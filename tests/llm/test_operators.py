@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from paddock.llm import (decontamination, exact_substrings, fuzzy_passages, language_id, near_duplicates, page_text,
                          source_mix, token_count, url_filter, vector_search)
 
@@ -53,6 +54,16 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, crowd):
     assert {r[0]: tuple(r[1:]) for r in got} == want
 
 
+def test_a_repeated_row_keeps_its_text_once(spark):
+    text = prose(60)
+    docs = spark.createDataFrame([(1, text, 9), (1, text, 9), (2, prose(60), 9)], "doc_id long, text string, n_chars long")
+    got = exact_substrings.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, len(text)), (2, 0)]
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, "")
+    assert sorted((r.doc_id, r.text == text) for r in docs.collect()) == [(1, True), (2, False)]
+
+
 def test_differing_passages_of_a_crowded_gram_travel_alone(spark, monkeypatch):
     monkeypatch.setattr(exact_substrings, "CROWD", 50)
     sizes, settle = spark.sparkContext.accumulator(0), exact_substrings._settle
