@@ -102,6 +102,17 @@ def test_fuzzy_passages_name_the_earlier_document(spark):
     assert max(r.end_word - r.start_word for r in got) >= 100
 
 
+def test_fuzzy_passages_reach_over_changed_words(spark):
+    texts, copies = [], []
+    for places in ([5, 54], [2, 57], [5, 30, 54]):
+        passage = prose(60).split()
+        texts.append(prose(40) + " " + " ".join(passage) + " " + prose(40))
+        copies.append(" ".join([prose(30), *("changed" if i in places else w for i, w in enumerate(passage)), prose(30)]))
+    got = fuzzy_passages.fuzzy_passages(documents(spark, texts + copies)).collect()
+    assert {(r.doc_id, r.source_id) for r in got} == {(3, 0), (4, 1), (5, 2)}
+    assert all(r.end_word - r.start_word >= 50 and r.similarity >= 0.8 for r in got)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(RANDOM.randrange(1, 200)), "abcd"[min(i % 10, 3)] if i % 11 else None) for i in range(400)]
     docs = spark.createDataFrame([*rows, (900, None, "a"), (901, "", "zz")], "doc_id long, text string, source string")
