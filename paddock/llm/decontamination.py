@@ -6,7 +6,8 @@ partitioned by size, and for each partition every document is cut into
 overlapping windows of about that size: a window that covers an item resembles
 it.  Window minima of each hash function are compared with those of the items;
 an agreement names a candidate, and the share of the item's shingles that the
-document holds is then counted exactly.
+document holds is then counted exactly.  Items of only a few shingles are too
+small for windows and are looked up by the shingles themselves.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from paddock.llm.arrays import SHINGLE_WORDS, U, byte_slices, mix, shingles_of,
 
 CONTAINMENT = 0.8
 FUNCTIONS = 32
+#: Items of up to this many shingles are looked up by each of them.
+FEW = 8
 #: Items per pass over the documents; bounds what is sent to every executor.
 PASS_ITEMS = 100_000
 _SEEDS = mix(np.arange(1, FUNCTIONS + 1, dtype=U)) | U(1)
@@ -42,7 +45,13 @@ class ItemIndex:
                 self.ids.append(ids[piece.first + row])
                 self.shingles.append(np.unique(found[rows == row]))
         self.width = defaultdict(list)  # block size -> items of at most that many shingles
+        few = [i for i, shingles in enumerate(self.shingles) if len(shingles) <= FEW]
+        single = np.concatenate([np.empty(0, dtype=U), *(self.shingles[i] for i in few)])
+        order = np.argsort(single, kind="stable")
+        self.single = single[order], np.repeat(np.array(few, np.int64), [len(self.shingles[i]) for i in few])[order]
         for item, shingles in enumerate(self.shingles):
+            if len(shingles) <= FEW:
+                continue
             self.width[max(8, 1 << (len(shingles) - 1).bit_length())].append(item)
         self.minima = {}
         for width, items in self.width.items():
@@ -52,8 +61,8 @@ class ItemIndex:
                 self.minima[width, f] = low[order], np.array(items)[order]
 
     def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Distinct (row, item) whose window and item agree in the minimum of a hash function."""
-        found = []
+        """Distinct (row, item) that share a shingle of a small item, or the minimum of a hash function."""
+        found = _agreements(*self.single, shingles, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)))
         widths = sorted(self.width)
         blocks = {w: _blocks(bounds, w) for w in widths}
         for f, seed in enumerate(_SEEDS):
@@ -65,17 +74,25 @@ class ItemIndex:
                 paired = np.minimum(low[:-1], low[1:])
                 window = np.where(rows[:-1] == rows[1:], paired, low[:-1]) if len(low) > 1 else low[:0]
                 window = np.append(window, low[-1])
-                keys, items = self.minima[width, f]
-                at = np.searchsorted(keys, window)
-                hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == window)
-                while len(hit):  # items may share their minimum
-                    found.append(np.stack([rows[hit], items[at[hit]]], axis=1))
-                    at[hit] += 1
-                    hit = hit[at[hit] < len(keys)]
-                    hit = hit[keys[at[hit]] == window[hit]]
+                found += _agreements(*self.minima[width, f], window, rows)
         return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
 
 
+def _agreements(keys: np.ndarray, items: np.ndarray, wanted: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """Pairs (row, item) whose value and key are equal; keys are sorted."""
+    found = []
+    if not len(keys):
+        return found
+    at = np.searchsorted(keys, wanted)
+    hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == wanted)
+    while len(hit):  # items may share a key
+        found.append(np.stack([rows[hit], items[at[hit]]], axis=1))
+        at[hit] += 1
+        hit = hit[at[hit] < len(keys)]
+        hit = hit[keys[at[hit]] == wanted[hit]]
+    return found
+
+
 def _blocks(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of blocks of ``width`` shingles that never cross rows, and their rows."""
     n = -(-np.diff(bounds) // width)

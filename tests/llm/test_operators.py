@@ -94,6 +94,14 @@ def test_leaks_are_found_in_long_texts_only_where_held(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 1), (2, 2)]
 
 
+def test_items_of_five_words_are_found_in_long_texts(spark):
+    items = [(i, prose(5)) for i in range(150)]
+    texts = [prose(100) + " " + item + " " + prose(100) for _, item in items]
+    got = decontamination.find_leaks(documents(spark, texts),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(150)]
+
+
 def test_fuzzy_passages_name_the_earlier_document(spark):
     passage = prose(120)
     texts = [prose(100) + " " + passage + " " + prose(90), prose(400), changed(passage, 4) + " " + prose(80)]
