@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from paddock.llm import (decontamination, exact_substrings, fuzzy_passages, language_id, near_duplicates,
                          page_text, source_mix, token_count, url_filter, vector_search)
+from paddock.llm.line_index import LineIndex
 from paddock.llm.tables import read
+from paddock.session import scratch_path
 
 #: Rules on hosts and path starts: (host, path, verdict).
 URL_RULES = [
@@ -75,3 +77,11 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return page_text.extract_text(read(spark, root, "pages"))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses when lines that ten or more documents hold are dropped."""
+    docs = read(spark, root, "documents")
+    index = LineIndex(spark, scratch_path(spark, "lines"), least=10)
+    index.insert(docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
