@@ -377,9 +377,9 @@ def refresh_warehouse(spark: SparkSession, root: str, experiments: bool = False,
                       target: str | None = None, fail_on_tests: bool = False) -> DataFrame:
     """Rebuild every default model, then run the data tests on what was built (writes tables).
 
-    The tables of an earlier refresh in ``target`` are overwritten; without a
-    target a new folder under the shared one is used.  Each table is published as
-    a view of its name, and the test results are stored beside the tables as
+    The result is the next release under ``target``; without a target a new
+    folder under the shared one is used.  Each table is published as a view of
+    its name, and the test results are stored beside the tables as
     ``data_tests``.  Returns the row count of each built table.
     """
     w = _wh(spark, root)
@@ -403,6 +403,20 @@ def warehouse_run(spark: SparkSession, root: str, target: str | None = None, **c
     return warehouse.warehouse_run(spark, given, w.pages, target or own, **choices)
 
 
+def warehouse_releases(spark: SparkSession, root: str, target: str | None = None,
+                       database: str | None = None) -> DataFrame:
+    """A numbered release of the models for the stored tables and after each fetch run, with what each changed.
+
+    Readers switch to a release at once and keep the earlier ones by number (see
+    ``sources.releases``); with a ``database``, every session of the catalogue
+    finds the newest tables by name.  Models whose tables gained no rows are
+    carried over.  Without a ``target`` a new folder under the shared one is used.
+    """
+    w = _wh(spark, root)
+    given = {table: w.table(table) for table in ingest.ENDPOINT_TABLE.values()}
+    return warehouse.warehouse_releases(spark, given, w.pages, target or scratch_path(spark, "releases"), database)
+
+
 def incremental_mart_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Champions table kept current through a results load by recomputing only the
     series seasons that gained rows (writes tables).

@@ -196,7 +196,7 @@ class LineIndex:
 
     def _read(self, name: str, columns: str) -> DataFrame:
         stored = self.state.tables()
-        return self.state.read_version(name, *stored[name]) if name in stored else self.spark.createDataFrame([], columns)
+        return self.state.load(stored[name]) if name in stored else self.spark.createDataFrame([], columns)
 
     def _change(self, texts: DataFrame, sign: int) -> None:
         delta = texts.mapInArrow(_count_lines, "line binary, n long").select(
@@ -204,7 +204,7 @@ class LineIndex:
         stored = self._read("counts", COUNTS).select("line", "n", F.col("n").alias("before")).where("n != 0")
         merged = stored.unionByName(delta).groupBy("line").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
         written = self.state.write("counts", merged)
-        counts = self.state.read_version("counts", *written)
+        counts = self.state.load([written])
         now, then = F.col("n") >= self.least, F.col("before") >= self.least
         shared, fewest = counts.agg(F.count_if(now), F.min("n")).first()
         if (fewest or 0) < 0:
@@ -219,7 +219,7 @@ class LineIndex:
         if shards:
             changes = changes.mapInArrow(_with_shard(shards), "line binary, joins boolean, shard int")
             filters = filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(_update(shards), FILTERS)
-        self.state.publish({"counts": written, "filters": self.state.write("filters", filters)})
+        self.state.publish({"counts": [written], "filters": [self.state.write("filters", filters)]})
 
     def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Indexed documents without their shared lines, the others joined as they were.

@@ -22,11 +22,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators.keyed_append import insert_if_absent
+from paddock.operators.keyed_append import insert_if_absent, only_touched
 from paddock.sources import pages as pg
 from paddock.sources.sinks import append_by_partition
 
@@ -134,6 +134,7 @@ class Load:
     table: str
     new_rows: DataFrame      # rows to append, in the table's columns
     fetches: DataFrame       # per fetch: outcome, processed, inserted
+    outcomes: DataFrame      # the same without inserted, which needs no look at the stored table
     quarantine: DataFrame    # invalid records of successful fetches, with reason
     valid: DataFrame         # valid records of loaded fetches, typed, with arrival columns
     parsed: DataFrame | None = None   # persisted parsed pages, released by ``release``
@@ -198,6 +199,9 @@ def load(pages: DataFrame, stored: DataFrame, endpoint: str, persist: bool = Fal
         v.exploded, v.log, v.success, v.typed, v.bad_fetches, v.valid)
     columns = schemas.TABLES[table].fieldNames()
     keys = schemas.KEYS[table]
+    if endpoint == "results":
+        # A result's key names its season, so only the fetched seasons can hold it already.
+        stored = only_touched(stored, pages.where(F.col("endpoint") == endpoint), "season")
     new = insert_if_absent(candidates(v, endpoint), stored, keys, F.col("_order"))
 
     all_fetches = log.select(*pg.FETCH, "fetch_id").dropDuplicates(["fetch_id"])
@@ -205,20 +209,21 @@ def load(pages: DataFrame, stored: DataFrame, endpoint: str, persist: bool = Fal
     inserted = new.groupBy("fetch_id").agg(F.count("*").cast("bigint").alias("inserted"))
     outcome = (F.when(F.col("ok").isNull(), "failed")
                .when(F.col("bad").isNotNull(), "invalid").otherwise("loaded"))
-    fetches = (all_fetches
-               .join(success.select("fetch_id", F.lit(True).alias("ok")), "fetch_id", "left")
-               .join(bad_fetches.select("fetch_id", F.lit(True).alias("bad")), "fetch_id", "left")
-               .join(processed, "fetch_id", "left").join(inserted, "fetch_id", "left")
-               .select(*pg.FETCH, outcome.alias("outcome"),
-                       F.coalesce("processed", F.lit(0)).cast("bigint").alias("processed"),
-                       F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted")))
+    outcomes = (all_fetches
+                .join(success.select("fetch_id", F.lit(True).alias("ok")), "fetch_id", "left")
+                .join(bad_fetches.select("fetch_id", F.lit(True).alias("bad")), "fetch_id", "left")
+                .join(processed, "fetch_id", "left")
+                .select(*pg.FETCH, "fetch_id", outcome.alias("outcome"),
+                        F.coalesce("processed", F.lit(0)).cast("bigint").alias("processed")))
+    fetches = outcomes.join(inserted, "fetch_id", "left").drop("fetch_id").withColumn(
+        "inserted", F.coalesce("inserted", F.lit(0)).cast("bigint"))
     season_col = "fetch_season" if endpoint == "races" else "season"
     id_col = {"results": "driver_id", "races": "race_id", "drivers": "driver_id",
               "constructors": "constructor_id"}[endpoint]
     quarantine = typed.where(F.col("reason").isNotNull()).select(
         "run_id", "series_id", F.col(season_col).alias("season"), "page_offset", *pg.RECORD_POS,
         F.col(id_col).alias("record_id"), "reason")
-    return Load(endpoint, table, new.select(*columns), fetches, quarantine, valid,
+    return Load(endpoint, table, new.select(*columns), fetches, outcomes, quarantine, valid,
                 exploded if persist else None)
 
 
@@ -228,13 +233,18 @@ def load_all(pages: DataFrame, stored: dict[str, DataFrame],
     return {ep: load(pages, stored[ENDPOINT_TABLE[ep]], ep, persist) for ep in ENDPOINT_TABLE}
 
 
-def commit(new_rows: DataFrame, path: str, table: str) -> None:
-    """Append a load's new rows; results and races commit one series season at a time."""
-    parts = TABLE_PARTITIONS.get(table)
+def commit(new_rows: DataFrame, path: str, table: str) -> int:
+    """Append a load's new rows and return their number, counted while they are written.
+
+    Results and races commit one series season at a time.
+    """
+    parts, counted = TABLE_PARTITIONS.get(table), Observation()
+    new_rows = new_rows.observe(counted, F.count(F.lit(1)).alias("rows"))
     if parts:
         append_by_partition(new_rows, path, parts)
     else:
         new_rows.write.mode("append").parquet(path)
+    return counted.get["rows"]
 
 
 def read_appended(spark, path: str, table: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from paddock import schemas
 from paddock.plans import ingest
 from paddock.session import checkpoint
+from paddock.sources.releases import Part, Releases
 from paddock.streaming.sinks import is_stored, read_or_empty
 
 
@@ -29,14 +33,11 @@ def ingest_all(spark: SparkSession, pages: DataFrame, stored: dict[str, DataFram
     summaries = []
     for endpoint, table in ingest.ENDPOINT_TABLE.items():
         result = ingest.load(pages, stored[table], endpoint, persist=True)
-        path = _join(target_root, table)
-        ingest.commit(result.new_rows, path, table)
-        counts = result.fetches.agg(
+        inserted = ingest.commit(result.new_rows, _join(target_root, table), table)
+        counts = result.outcomes.agg(
             F.sum("processed").cast("bigint").alias("processed"),
             F.count_if(F.col("outcome") != "loaded").cast("bigint").alias("failed_fetches")).first()
         result.release()
-        appended = ingest.read_appended(spark, path, table)
-        inserted = appended.count()
         rows_after = stored[table].count() + inserted
         summaries.append((table, counts["processed"] or 0, inserted, counts["failed_fetches"] or 0,
                           rows_after))
@@ -58,8 +59,26 @@ DEFAULT_MARTS = [
 EXPERIMENTS = ["fact_driver_titles", "fact_driver_titles_by_decade", "fact_driver_titles_ranked",
                "fact_driver_dynasties_5yr", "fact_driver_dynasty_summary"]
 # Fact-sized tables are stored partitioned by season.
-PARTITIONED = {"fact_results": ["season"], "fact_results_enriched": ["season"],
+PARTITIONED = {"race_results": ["season"], "fact_results": ["season"], "fact_results_enriched": ["season"],
                "fact_championship_progression": ["season"]}
+# The loaded tables and models that each model reads.
+MODEL_INPUTS = {
+    "dim_drivers": ["drivers"], "dim_constructors": ["constructors"], "dim_races": ["races"],
+    "fact_results": ["race_results"],
+    "fact_results_enriched": ["race_results", "drivers", "constructors"],
+    "fact_championships": ["race_results"],
+    "fact_championships_enriched": ["fact_championships", "drivers", "constructors"],
+    "fact_championship_progression": ["race_results", "drivers", "constructors"],
+    "fact_championship_margin": ["race_results", "drivers"],
+    "fact_champion_win_share": ["race_results", "drivers"],
+    "fact_driver_career_archetypes": ["race_results", "fact_championships", "drivers"],
+    "fact_podium_diversity_index": ["race_results"],
+    "fact_fumble_index": ["race_results", "drivers"],
+    "fact_driver_dynasty_enhanced": ["fact_championships", "drivers"],
+    "fact_constructor_dynasty_enhanced": ["fact_championships", "constructors"],
+    "fact_dynasty_stability_index": ["fact_championships", "constructors"],
+    **dict.fromkeys(EXPERIMENTS, ["fact_championships"]),
+}
 
 
 def model_builders(drivers: DataFrame, constructors: DataFrame, races: DataFrame,
@@ -99,117 +118,218 @@ def model_builders(drivers: DataFrame, constructors: DataFrame, races: DataFrame
     }
 
 
+def lineage(name: str) -> set[str]:
+    """The loaded tables that a model is made from, directly or through other models."""
+    if name not in MODEL_INPUTS:
+        return {name}
+    return set().union(*map(lineage, MODEL_INPUTS[name]))
+
+
+def source_stamp(name: str, tables: dict[str, list[Part]]) -> str:
+    """Names the content of the loaded tables behind a model; it changes when one of them gains rows."""
+    parts = sorted(part.version for table in lineage(name) for part in tables[table])
+    return hashlib.sha256(" ".join(parts).encode()).hexdigest()[:32]
+
+
+def build_models(home: Releases, tables: dict[str, list[Part]], names: list[str], raw: dict[str, DataFrame],
+                 parallel_models: int = 4) -> list[str]:
+    """Store new versions of the named models whose sources changed and enter them in ``tables``.
+
+    A model whose loaded tables are those it was built from is left as it is.
+    The champions table comes first, so its consumers read the stored table.
+    Returns the names of the models built.
+    """
+    from paddock.plans import championships as champ
+
+    stamps = {name: source_stamp(name, tables) for name in {*names, "fact_championships"}} if tables else {}
+    stale = [n for n in stamps if n not in tables or tables[n][0].made_from != stamps[n]]
+
+    def store(name: str, df: DataFrame) -> None:
+        tables[name] = [home.write(name, df, PARTITIONED.get(name, ()), stamps[name])]
+
+    if "fact_championships" in stale:
+        store("fact_championships", champ.fact_championships(raw["race_results"]))
+    builders = model_builders(raw["drivers"], raw["constructors"], raw["races"], raw["race_results"],
+                              home.load(tables["fact_championships"]))
+    # Models are independent once the champions table is stored, so several
+    # build at once; the scheduler shares the executors between their jobs.
+    with ThreadPoolExecutor(max_workers=parallel_models) as pool:
+        list(pool.map(lambda name: store(name, builders[name]()), [n for n in stale if n != "fact_championships"]))
+    return stale
+
+
+def check_models(home: Releases, tables: dict[str, list[Part]], raw: dict[str, DataFrame]) -> list:
+    """Run the sixteen data tests on what was built, enter them as ``data_tests`` and return their rows."""
+    from paddock.plans import quality
+
+    built = {name: home.load(tables[name]) for name in DIMENSIONS}
+    suite = quality.check_suite(raw["drivers"], raw["constructors"], raw["races"], raw["race_results"], built)
+    tables["data_tests"] = [home.write("data_tests", suite)]
+    return home.load(tables["data_tests"]).collect()
+
+
 def refresh_warehouse(spark: SparkSession, drivers: DataFrame, constructors: DataFrame,
                       races: DataFrame, results: DataFrame, target_root: str,
                       experiments: bool = False, parallel_models: int = 4,
                       fail_on_tests: bool = False) -> tuple[DataFrame, list]:
-    """Rebuild staging views, dimensions, the base fact and the marts under ``target_root``.
+    """Rebuild staging views, dimensions, the base fact and the marts as a release under ``target_root``.
 
-    The champions table is written first and read back, so its ten consumers
-    reuse the stored table instead of recomputing it.  Each model is replaced
-    by an overwrite and published as a view of its name.  The sixteen data tests
-    then read what was built; their rows are stored as ``data_tests`` beside the
-    tables.  With ``fail_on_tests`` a failed test raises ``DataQualityError``;
-    the built tables stay in place either way.
+    Every model is built anew.  The sixteen data tests then read what was built;
+    their rows are the release's ``data_tests``.  Readers keep the release
+    before until all of it is stored.  Each table is published as a view of its
+    name.  With ``fail_on_tests`` a failed test raises ``DataQualityError``; the
+    release stays either way.
 
     Returns ``(table_name, row_count)`` rows and the collected test rows.
     """
-    from paddock.plans import championships as champ
     from paddock.plans import quality, star
 
     star.publish_staging(drivers, constructors, races, results)
-    titles_path = _join(target_root, "fact_championships")
-    overwrite(champ.fact_championships(results), titles_path)
-    titles = spark.read.parquet(titles_path)
-    builders = model_builders(drivers, constructors, races, results, titles)
-    names = DIMENSIONS + DEFAULT_MARTS + (EXPERIMENTS if experiments else [])
-
-    def build(name: str) -> tuple[str, int]:
-        path = _join(target_root, name)
-        if name != "fact_championships":
-            overwrite(builders[name](), path, PARTITIONED.get(name, ()))
-        table = spark.read.parquet(path)
-        table.createOrReplaceTempView(name)
-        return name, table.count()
-
-    # Models are independent once the champions table is stored, so several
-    # build at once; the scheduler shares the executors between their jobs.
-    with ThreadPoolExecutor(max_workers=parallel_models) as pool:
-        counts = list(pool.map(build, names))
-    built = {name: spark.read.parquet(_join(target_root, name)) for name in DIMENSIONS}
-    tests_path = _join(target_root, "data_tests")
-    overwrite(quality.check_suite(drivers, constructors, races, results, built), tests_path)
-    checks = spark.read.parquet(tests_path).collect()
+    home, names = Releases(spark, target_root), DIMENSIONS + DEFAULT_MARTS + (EXPERIMENTS if experiments else [])
+    raw = {"drivers": drivers, "constructors": constructors, "races": races, "race_results": results}
+    # The given tables are not kept here, so a stamp of this run stands for their content.
+    given = {name: [Part(name, uuid.uuid4().hex, "", 0)] for name in raw}
+    tables = dict(given)
+    build_models(home, tables, names, raw, parallel_models)
+    checks = check_models(home, tables, raw)
+    home.publish({name: parts for name, parts in tables.items() if name not in given})
+    home.attach()
     if fail_on_tests:
         quality.require_passed(checks)
-    summary = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    summary = spark.createDataFrame([(name, tables[name][0].row_count) for name in names],
+                                    "table_name string, row_count bigint")
     return summary, checks
 
 
-def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
-    """Replace a table; a partitioned one gets about one file per partition value, large values more."""
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 # The whole run into a lasting warehouse ------------------------------------------
 
 LAYERS = ("raw", "staging", "marts")
 
 
-def stored_tables(spark: SparkSession, target_root: str) -> dict[str, DataFrame]:
-    """The loaded tables of a warehouse: what it started from and all later additions."""
-    out = {}
-    for table in ingest.ENDPOINT_TABLE.values():
-        schema, folder = schemas.TABLES[table], _join(_join(target_root, "raw"), table)
-        start = spark.read.schema(schema).parquet(_join(folder, "start"))
-        added = read_or_empty(spark, _join(folder, "added"), schema).select(*schema.fieldNames())
-        out[table] = start.unionByName(added)
-    return out
+def start(home: Releases, given: dict[str, DataFrame]) -> dict[str, list[Part]]:
+    """The tables of the newest release; a new warehouse starts from the ``given`` ones."""
+    tables = home.tables()
+    for name, df in given.items():
+        if name not in tables:
+            tables[name] = [home.write(name, df, PARTITIONED.get(name, ()))]
+    return tables
+
+
+def load_pages(home: Releases, tables: dict[str, list[Part]], pages: DataFrame) -> None:
+    """Load landed pages in order; tables that gain rows get another part."""
+    for endpoint, table in ingest.ENDPOINT_TABLE.items():
+        result = ingest.load(pages, home.load(tables[table]), endpoint, persist=True)
+        added = home.write(table, result.new_rows, PARTITIONED.get(table, ()))
+        result.release()
+        if added.row_count:
+            tables[table] = [*tables[table], added]
 
 
 def warehouse_run(spark: SparkSession, given: dict[str, DataFrame], pages: DataFrame, target_root: str,
-                  layers=LAYERS, experiments: bool = False, fail_on_tests: bool = False) -> DataFrame:
+                  layers=LAYERS, experiments: bool = False, fail_on_tests: bool = False,
+                  database: str | None = None) -> DataFrame:
     """Load landed pages, rebuild the models from the loaded tables and test what was built.
 
-    The warehouse lives under ``target_root``.  A new one starts from the
-    ``given`` tables; a later run starts from what the earlier one left, appends
-    new keys only, and overwrites the marts.  ``layers`` picks what is done:
-    ``raw`` loads, ``staging`` publishes the staging views, ``marts`` builds and
-    tests the models.  Failed fetches and failed tests leave every table in
-    place; ``fail_on_tests`` makes failed tests raise at the end.
+    The warehouse lives under ``target_root`` as numbered releases.  A new one
+    starts from the ``given`` tables; a later run starts from what the earlier one
+    left, appends new keys only, and rebuilds the models whose tables gained
+    rows.  ``layers`` picks what is done: ``raw`` loads, ``staging`` publishes the
+    staging views, ``marts`` builds and tests the models.  All of it becomes
+    visible at once at the end, as views of this session and, given a
+    ``database``, of the catalogue.  Failed fetches and failed tests leave every
+    table in place; ``fail_on_tests`` makes failed tests raise at the end.
 
     Returns (layer, table_name, row_count) for every table of the chosen layers.
     """
-    from paddock.plans import star
+    from paddock.plans import quality, star
 
-    for table, df in given.items():
-        start = _join(_join(_join(target_root, "raw"), table), "start")
-        if not is_stored(spark, start):
-            df.write.mode("overwrite").parquet(start)
-    if "raw" in layers:
-        for endpoint, table in ingest.ENDPOINT_TABLE.items():
-            result = ingest.load(pages, stored_tables(spark, target_root)[table], endpoint, persist=True)
-            ingest.commit(result.new_rows, _join(_join(_join(target_root, "raw"), table), "added"), table)
-            result.release()
-    loaded = stored_tables(spark, target_root)
-    rows = []
+    home = Releases(spark, target_root)
+    tables, rows, checks = start(home, given), [], []
     if "raw" in layers:
-        rows += [("raw", name, df.count()) for name, df in loaded.items()]
-    tables = [loaded[name] for name in ("drivers", "constructors", "races", "race_results")]
+        load_pages(home, tables, pages)
+        rows += [("raw", name, sum(part.row_count for part in tables[name])) for name in given]
+    raw = {name: home.load(tables[name]) for name in given}
     if "staging" in layers:
-        rows += [("staging", name, df.count()) for name, df in star.publish_staging(*tables).items()]
+        staged = star.publish_staging(raw["drivers"], raw["constructors"], raw["races"], raw["race_results"])
+        rows += [("staging", name, df.count()) for name, df in staged.items()]
     if "marts" in layers:
-        summary, _ = refresh_warehouse(spark, *tables, _join(target_root, "marts"), experiments,
-                                       fail_on_tests=fail_on_tests)
-        rows += [("marts", r["table_name"], r["row_count"]) for r in summary.collect()]
+        names = DIMENSIONS + DEFAULT_MARTS + (EXPERIMENTS if experiments else [])
+        build_models(home, tables, names, raw)
+        checks = check_models(home, tables, raw)
+        rows += [("marts", name, tables[name][0].row_count) for name in names]
+    home.publish(tables)
+    home.attach()
+    if database:
+        home.declare(database)
+    if fail_on_tests:
+        quality.require_passed(checks)
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def warehouse_releases(spark: SparkSession, given: dict[str, DataFrame], pages: DataFrame, target_root: str,
+                       database: str | None = None) -> DataFrame:
+    """One release for the ``given`` tables and one after the load of every fetch run, with what each changed.
+
+    Releases are labelled with their run.  A later call under the same
+    ``target_root`` adds those of new runs only.  See ``release_changes`` for the
+    columns.
+    """
+    home, names = Releases(spark, target_root), DIMENSIONS + DEFAULT_MARTS
+    done = {row.label for row in home.manifest().select("label").distinct().collect()}
+    runs = sorted(row.run_id for row in pages.select("run_id").distinct().collect())
+    for run in [None, *runs]:
+        if run in done:
+            continue
+        tables = start(home, given)
+        if run is not None:
+            load_pages(home, tables, pages.where(F.col("run_id") == run))
+        build_models(home, tables, names, {name: home.load(tables[name]) for name in given})
+        home.publish(tables, run)
+    if database:
+        home.declare(database)
+    return release_changes(home, names)
+
+
+def release_changes(home: Releases, names: list[str]) -> DataFrame:
+    """Rows that every release added to and removed from each of the named tables.
+
+    Rows compare over all columns: nulls equal each other, repeated rows count as
+    often as they occur, doubles compare to 6 places.  A table carried over
+    from the release before is not read.
+    Returns (release, run_id, table_name, row_count, rows_added, rows_removed, rebuilt).
+    """
+    labels = dict(home.manifest().select("release", "label").distinct().collect())
+    changes, known, before = [], [], {}
+    for number in sorted(labels):
+        tables = home.tables(number)
+        for name in names:
+            count = sum(part.row_count for part in tables[name])
+            fixed = (number, labels[number], name, count)
+            if name not in before:
+                known.append((*fixed, count, 0, True))
+            elif before[name] == tables[name]:
+                known.append((*fixed, 0, 0, False))
+            else:
+                changes.append(_difference(home.load(before[name]), home.load(tables[name])).select(
+                    *[F.lit(value).alias(column) for value, column in zip(fixed, ("release", "run_id", "table_name", "row_count"))],
+                    "rows_added", "rows_removed", F.lit(True).alias("rebuilt")))
+        before = tables
+    schema = ("release int, run_id string, table_name string, row_count bigint, rows_added bigint, "
+              "rows_removed bigint, rebuilt boolean")
+    return reduce(DataFrame.unionByName, changes, home.spark.createDataFrame(known, schema)).to(
+        home.spark.createDataFrame([], schema).schema)
+
+
+def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with the number of rows that only ``after`` and only ``before`` has."""
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        columns = [F.round(f"`{name}`", 6).alias(name) if kind == "double" else F.col(f"`{name}`") for name, kind in df.dtypes]
+        return df.select(F.struct(*columns).alias("row"), F.lit(sign).alias("sign"))
+    surplus = signed(after, 1).unionByName(signed(before, -1)).groupBy("row").agg(F.sum("sign").alias("n"))
+    return surplus.agg(F.coalesce(F.sum(F.greatest("n", F.lit(0))), F.lit(0)).alias("rows_added"),
+                       F.coalesce(F.sum(F.greatest(-F.col("n"), F.lit(0))), F.lit(0)).alias("rows_removed"))
+
+
 # Incremental champions refresh ---------------------------------------------------
 
 TITLES = ("series_id string, season int, decade int, driver_id string, constructor_id string, "
@@ -295,7 +415,8 @@ def export_marts_jdbc(spark: SparkSession, built_root: str, url: str, properties
     from paddock.sources import jdbc
 
     names = DIMENSIONS + DEFAULT_MARTS + (EXPERIMENTS if experiments else [])
-    tables = {n: spark.read.parquet(_join(built_root, n)) for n in names}
+    home = Releases(spark, built_root)
+    tables = {n: home.read(n) for n in names}
     return jdbc.export_tables(tables, url, properties, schema)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paddock import jobs
 from paddock.operators.graph import NotConverged, teammate_components
 from paddock.plans import ingest, quality, warehouse
+from paddock.sources.releases import Releases
 from paddock.sources.tables import Warehouse
 from tests.compare import data_root, diff
 
@@ -45,10 +46,9 @@ def test_second_run_inserts_nothing(spark):
     first = jobs.warehouse_run(spark, root, target).toPandas()
     assert diff(jobs.warehouse_run(spark, root, target).toPandas(), first) is None
     assert len(first) == 4 + 4 + 16
-    loaded = warehouse.stored_tables(spark, target)["race_results"]
-    assert diff(loaded.toPandas(), jobs.load_results(spark, root).toPandas()) is None
-    assert spark.table("fact_championships").count() == spark.read.parquet(
-        os.path.join(target, "marts", "fact_championships")).count()
+    home = Releases(spark, target)
+    assert diff(home.read("race_results").toPandas(), jobs.load_results(spark, root).toPandas()) is None
+    assert spark.table("fact_championships").count() == home.read("fact_championships").count()
     only = jobs.warehouse_run(spark, root, target, layers=("staging",)).toPandas()
     assert set(only["layer"]) == {"staging"}
 
@@ -60,9 +60,9 @@ def test_failed_tests_are_stored_and_can_raise(spark):
     tables = (twice, w.constructors, w.races, w.results, target)
     with pytest.raises(quality.DataQualityError, match="stg_drivers.driver_id unique"):
         warehouse.refresh_warehouse(spark, *tables, fail_on_tests=True)
-    stored = spark.read.parquet(os.path.join(target, "data_tests"))
+    stored = Releases(spark, target).read("data_tests")
     assert stored.count() == 16 and stored.where(~F.col("passed")).count() >= 1
-    assert spark.read.parquet(os.path.join(target, "fact_results")).count() == w.results.count()
+    assert Releases(spark, target).read("fact_results").count() == w.results.count()
 
 
 def test_points_must_be_plain_numbers(spark):
