@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import (analyses, conforming, fetched_results, graphs, ingest, insights, learning, marts, quality, ratings,
+from paddock.plans import (analyses, conforming, fetched_results, forecasts, graphs, ingest, insights, learning, marts, quality, ratings,
                            sketches, standings, star, warehouse)
 from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
@@ -514,3 +514,14 @@ def driver_career_clusters(spark: SparkSession, root: str) -> DataFrame:
 def points_system_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Points scale used by each series season, per classified position."""
     return insights.points_system_by_season(_wh(spark, root).results)
+
+
+def title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of every driver to win each championship still running."""
+    w = _wh(spark, root)
+    return forecasts.title_odds(w.results, w.races)
+
+
+def driver_car_split(spark: SparkSession, root: str) -> DataFrame:
+    """How good drivers and the cars they had were, told apart over all series and seasons."""
+    return forecasts.driver_car_split(_wh(spark, root).results)
