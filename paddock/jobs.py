@@ -14,8 +14,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import (analyses, conforming, fetched_results, forecasts, graphs, ingest, insights, learning, marts, quality, ratings,
-                           sketches, standings, star, warehouse)
+from paddock.plans import (analyses, careers, conforming, fetched_results, forecasts, graphs, ingest, insights,
+                           learning, marts, page_fields, quality, ratings, sketches, standings, star, warehouse)
 from paddock.plans import championships as champ
 from paddock.plans import dynasties as dyn
 from paddock.session import scratch_path, shared_dir
@@ -525,3 +525,28 @@ def title_odds(spark: SparkSession, root: str) -> DataFrame:
 def driver_car_split(spark: SparkSession, root: str) -> DataFrame:
     """How good drivers and the cars they had were, told apart over all series and seasons."""
     return forecasts.driver_car_split(_wh(spark, root).results)
+
+
+# Careers, circuits and pages -------------------------------------------------------
+
+def driver_team_stints(spark: SparkSession, root: str) -> DataFrame:
+    return careers.driver_team_stints(_wh(spark, root).results)
+
+
+def driver_ageing_curve(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return careers.driver_ageing_curve(w.results, w.drivers)
+
+
+def driver_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return careers.driver_double_bookings(w.results, w.races)
+
+
+def grid_advantage_by_circuit(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return careers.grid_advantage_by_circuit(w.pages, w.races)
+
+
+def page_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    return page_fields.page_field_drift(_wh(spark, root).pages)
