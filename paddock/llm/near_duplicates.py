@@ -28,17 +28,14 @@ BANDS, BAND_ROWS, COORDINATES = 20, 5, 128
 SIMILARITY = 0.8
 #: Signatures estimate a similarity; texts are compared from this many standard errors below the bound.
 SLACK = 3
-#: Documents outside the largest group of a bucket, from which on the bucket is dealt to finer ones.
-CROWD = 1000
-#: Finer buckets per document and bucket.  Similar documents share several buckets, and in each of them
-#: one of the finer ones or more on average, so nearly all of them still meet.
-FINER_BANDS, FINER_TURNS = 4, 4
-#: Members of the largest group that are compared in one go.
-PART = 4000
-#: Likeliest links of a document that are tried before all others.
-BEST = 3
+#: Bytes of text of one block of a bucket; two blocks meet in a task.
+BLOCK_BYTES = 4 << 20
 #: Bytes of text on one side of the pairs that are compared in one go.
 PAIR_BYTES = 1 << 20
+#: Bytes of text that a task compares in one go, from one or more buckets.
+PLACE_BYTES = 8 << 20
+#: Up to so many ids or pairs, of 16 bytes each, are sent to where the texts are; beyond it, the texts are shuffled.
+SENT_ROWS = 1_000_000
 #: Coordinates in which signatures agree at least if the similarity may reach the bound.
 LEAST = math.ceil(COORDINATES * SIMILARITY - SLACK * math.sqrt(COORDINATES * SIMILARITY * (1 - SIMILARITY)))
 _NEXT = U(0xD1342543DE82EF95)
@@ -125,7 +122,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in byte_slices(batch.column(1)):
             texts = piece.stop - piece.first
             signature = dart_signatures(*_weighted_shingles(piece), texts)
-            banded = signature[:, :BANDS * BAND_ROWS].reshape(texts, BANDS, BAND_ROWS).astype(U)
+            short = (signature >> 8).astype(np.uint16)
+            banded = short[:, :BANDS * BAND_ROWS].reshape(texts, BANDS, BAND_ROWS).astype(U)
             band = np.full((texts, BANDS), 0, dtype=U) + np.arange(BANDS, dtype=U)
             for r in range(BAND_ROWS):
                 band = mix(band * _NEXT + banded[:, :, r])
@@ -133,10 +131,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = np.flatnonzero(worded)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1) * BANDS, pa.int32()),
                                              pa.array(band[keep].reshape(-1).view(np.int64)))
-            short = (signature[keep] >> 8).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(piece.first, texts).take(pa.array(keep)), bands,
-                 pa.array([s.tobytes() for s in short], pa.binary())], names=["id", "bands", "signature"])
+                 pa.array([s.tobytes() for s in short[keep]], pa.binary()), pa.array(np.diff(piece.bounds)[keep])],
+                names=["id", "bands", "signature", "size"])
 
 
 def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,95 +174,101 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["a", "b"])
 
 
-def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The pairs (a, b) with a column of either side."""
-    return (pairs.join(rows.select(F.col("id").alias("a"), F.col(column).alias("left")), "a")
-            .join(rows.select(F.col("id").alias("b"), F.col(column).alias("right")), "b")
-            .select("a", "b", "left", "right"))
+def _texts_of(few: DataFrame, slim: DataFrame) -> DataFrame:
+    """Texts of the ids in a checkpointed table; if these are few enough to be sent, no other text moves."""
+    ids = checkpoint(few.select("id").distinct())
+    return slim.join(F.broadcast(ids) if ids.count() <= SENT_ROWS else ids, "id", "left_semi")
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members of buckets dealt to finer ones, by coordinates that every bucket draws for itself."""
-    for batch in batches:
-        band = np.asarray(batch.column(0)).view(U)
-        signature = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint16).reshape(-1, COORDINATES)
-        for turn in range(FINER_BANDS):
-            finer = mix(band + U(turn + 1) * _NEXT)
-            drawn = finer
-            for _ in range(BAND_ROWS):
-                drawn = mix(drawn + _NEXT)
-                value = signature[np.arange(len(band)), (drawn % U(COORDINATES)).astype(np.int64)]
-                finer = mix(finer * _NEXT + value.astype(U))
-            yield pa.RecordBatch.from_arrays([pa.array(finer.view(np.int64)), batch.column(1), batch.column(2)],
-                                             names=["band", "id", "component"])
-
-
-def _meet(table: pa.Table, best: int | None) -> pa.Table:
-    """Pairs of different groups in the same part of a bucket whose signatures agree, or the ``best`` of each document."""
-    band, part, ids, component = (np.asarray(table[c]) for c in ("band", "part", "id", "component"))
-    outside = np.asarray(table["outside"])
-    signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
-    order = np.lexsort((part, band))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (band[order][1:] != band[order][:-1]) | (part[order][1:] != part[order][:-1])
-    cuts = np.append(np.flatnonzero(new), len(order))
-    found = [np.empty((2, 0), dtype=np.int64)]
-    for first, stop in zip(cuts[:-1], cuts[1:]):
-        here = order[first:stop]
-        signatures = signature[here]
-        for i in here[outside[here]]:
-            agreed = np.count_nonzero(signatures == signature[i], axis=1)
-            other = np.flatnonzero((agreed >= LEAST) & (component[here] != component[i]))
-            if best:
-                other = other[np.argsort(-agreed[other], kind="stable")[:best]]
-            other = here[other]
-            found.append(np.stack([np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])]))
-    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.table({"a": a, "b": b})
+def _links(pairs: DataFrame, slim: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough."""
+    pairs = checkpoint(pairs)
+    sent = F.broadcast(pairs) if pairs.count() <= SENT_ROWS else pairs
+    left = slim.toDF("a", "left").join(sent, "a")
+    right = _texts_of(pairs.select(F.col("b").alias("id")), slim).toDF("b", "right")
+    return left.join(right, "b").select("a", "b", "left", "right").mapInArrow(_alike, "a long, b long")
 
 
-def _mixed(placed: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several groups, with the largest group and the numbers in and outside it."""
-    sizes = (placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
-             .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("largest"))
-             .where("size > largest.n")
-             .select("band", F.col("largest.component").alias("largest"), F.col("largest.n").alias("inside"),
-                     (F.col("size") - F.col("largest.n")).alias("others")))
-    return checkpoint(placed.join(sizes, "band"))
+class Shingles:
+    """Shingles of many texts, to compare one of them with several others at once."""
 
+    def __init__(self, texts: pa.Array):
+        parts = [(piece.first + rows, shingles, n) for piece in byte_slices(texts)
+                 for rows, shingles, n in [_weighted_shingles(piece)]]
+        rows, shingles, self.n = (np.concatenate(part) for part in zip(*parts))
+        self.shingle = np.unique(shingles, return_inverse=True)[1]
+        self.bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+        self.total = np.bincount(rows, weights=self.n, minlength=len(texts))
+        self.held = np.zeros(len(self.shingle))
+
+    def similarity(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarity of a text with others; all have words."""
+        own = slice(self.bounds[one], self.bounds[one + 1])
+        self.held[self.shingle[own]] = self.n[own]
+        sizes = self.bounds[others + 1] - self.bounds[others]
+        first = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.bounds[others] - first, sizes)
+        shared = np.add.reduceat(np.minimum(self.held[self.shingle[at]], self.n[at]), first)
+        self.held[self.shingle[own]] = 0
+        return shared / (self.total[one] + self.total[others] - shared)
+
+
+def _meet(table: pa.Table) -> pa.Table:
+    """Links (a, b) between different groups in pairs of blocks, no more than it takes to join the groups."""
+    ids, component, turn, band, block, x, y = (
+        np.asarray(table[c]) for c in ("id", "component", "turn", "band", "block", "x", "y"))
+    signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
+    order = np.lexsort((y, x, band))
+    key = np.stack([band, x, y])[:, order]
+    cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+    found = []
+    for here in np.split(order, cuts):
+        texts, groups, signatures = None, component[here], signature[here]
+        first, last = block[here] == x[here[0]], block[here] == y[here[0]]
+        within, bands = x[here[0]] == y[here[0]], turn[here[0]]
+        for i in np.flatnonzero(first):
+            # Within one block, every pair is looked at once; of two blocks, only pairs across are.
+            others = np.flatnonzero(last & (groups != groups[i]))
+            others = others[others > i] if within else others
+            equal = signatures[others] == signatures[i]
+            met = equal[:, :bands * BAND_ROWS].reshape(len(others), bands, BAND_ROWS).all(axis=2).any(axis=1)
+            others = others[(np.count_nonzero(equal, axis=1) >= LEAST) & ~met]
+            if not len(others):
+                continue
+            texts = texts or Shingles(table["text"].take(pa.array(here)).combine_chunks())
+            for j in others[texts.similarity(i, others) >= SIMILARITY]:
+                if groups[j] != groups[i]:
+                    found.append(sorted((ids[here[i]], ids[here[j]])))
+                    groups[groups == groups[j]] = groups[i]
+    a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
-def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, signed: DataFrame,
-                          best: int | None = None) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no group, and whose signatures agree.
 
-    With ``best``, only so many pairs of every document outside a bucket's largest group.
+def _links_between_groups(buckets: DataFrame, groups: DataFrame, slim: DataFrame) -> DataFrame:
+    """Links between documents that share a bucket but no group yet.
 
-    Where more than ``CROWD`` documents are outside the largest group of a bucket,
-    all its members are dealt to finer buckets first.  The largest group is cut
-    into parts, and the other documents meet every part.
+    ``buckets`` holds (turn, band, id, signature, size).  The documents of a bucket
+    are dealt to blocks of bounded size, and every block meets every other one,
+    except that blocks of the largest group need not meet each other.  Pairs
+    that share several buckets are compared in the first.
     """
-    signatures = signed.select("id", "signature")
-    members = _mixed(buckets.select("band", "id").join(groups, "id", "left")
-                     .select("band", "id", F.coalesce("component", "id").alias("component")))
-    ready = []
-    for _ in range(FINER_TURNS):
-        large = members.where(F.col("others") > CROWD)
-        if large.isEmpty():
-            break
-        ready.append(members.where(F.col("others") <= CROWD))
-        members = _mixed(large.join(signatures, "id").select("band", "id", "component", "signature")
-                         .mapInArrow(_split, "band long, id long, component long"))
-    for part in ready:
-        members = members.unionByName(part)
-    outside = F.col("component") != F.col("largest")
-    parts = F.ceil(F.col("inside") / PART).cast("int")
-    dealt = members.select(
-        "band", "id", "component", outside.alias("outside"),
-        F.explode(F.when(outside, F.sequence(F.lit(0), parts - 1))
-                  .otherwise(F.array(F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("part"))
-    places = F.lit(1 + members.count() // PART)
-    return (dealt.join(signatures, "id").withColumn("place", F.pmod(F.xxhash64("band", "part"), places))
-            .groupBy("place").applyInArrow(lambda table: _meet(table, best), "a long, b long").distinct())
+    placed = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = (placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).groupBy("band")
+             .agg(F.count("*").alias("groups"), F.sum("bytes").alias("bytes"), F.max(F.struct("n", "component", "bytes")).alias("most"))
+             .where("groups > 1")
+             .select("band", F.col("most.component").alias("largest"),
+                     F.ceil(F.col("most.bytes") / BLOCK_BYTES).alias("inside"),
+                     F.ceil((F.col("bytes") - F.col("most.bytes")) / BLOCK_BYTES).alias("outside")))
+    dealt = F.xxhash64("id")
+    among = F.col("component") == F.col("largest")
+    block = F.when(among, F.col("outside") + F.pmod(dealt, F.col("inside"))).otherwise(F.pmod(dealt, F.col("outside")))
+    meets = F.sequence(F.lit(0).cast("long"), F.col("outside") + F.when(among, 0).otherwise(F.col("inside")) - 1)
+    rows = checkpoint(placed.join(sizes, "band").withColumn("block", block).withColumn("with", F.explode(meets)).select(
+        "id", "component", "signature", "size", "turn", "band", "block", F.least("block", "with").alias("x"),
+        F.greatest("block", "with").alias("y")))
+    places = 1 + (rows.agg(F.sum("size")).first()[0] or 0) // PLACE_BYTES
+    return (rows.join(_texts_of(rows, slim), "id").withColumn("place", F.pmod(F.xxhash64("band", "x", "y"), F.lit(places)))
+            .groupBy("place").applyInArrow(_meet, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -276,8 +280,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the first of them is compared.  In every band's bucket, documents are first
     compared with the one that has most company over all its buckets and with
     the one of smallest id, and equal signatures with the first of them.  Then
-    all documents of a bucket that are still in different groups meet; crowded
-    buckets are dealt to finer ones before.
+    all documents of a bucket that are still in different groups meet.
     ASCII case and the amount of white space are ignored.  Null texts, and
     texts without words, stay alone.  Ids must be distinct integers; rows with a null id
     are left out.  Other columns are ignored.
@@ -289,9 +292,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = checkpoint(slim.select("id", same.alias("content")))
     # Kept apart, so that the last join can split a text with very many copies.
     firsts = checkpoint(members.groupBy("content").agg(F.min("id").alias("first")))
-    signed = checkpoint(slim.mapInArrow(_sign, "id long, bands array<long>, signature binary")
+    signed = checkpoint(slim.mapInArrow(_sign, "id long, bands array<long>, signature binary, size long")
                         .join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
-    bands = signed.select("id", F.explode("bands").alias("band"))
+    bands = signed.select("id", F.posexplode("bands").alias("turn", "band"))
     sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     crowded = checkpoint(bands.join(sizes, "band"))
     company = crowded.groupBy("id").agg(F.sum("n").alias("company"))
@@ -303,13 +306,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
     equal = (signed.join(signed.groupBy("signature").agg(F.min("id").alias("a")), "signature")
              .where("id != a").select("a", F.col("id").alias("b")))
-    near = _with_both(pairs.unionByName(equal).distinct(), signed, "signature").mapInArrow(_agree, "a long, b long")
-    links = checkpoint(_with_both(near, slim, "text").mapInArrow(_alike, "a long, b long"))
-    # The likeliest links come first: they join most groups, which leaves few pairs to the complete pass.
-    for best in (BEST, None):
-        near = checkpoint(_pairs_between_groups(crowded, connected(links), signed, best))
-        links = checkpoint(links.unionByName(_with_both(near, slim, "text").mapInArrow(_alike, "a long, b long"))
-                           .distinct())
+    signatures = signed.select("id", "signature")
+    near = (pairs.unionByName(equal).distinct()
+            .join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
+            .select("a", "b", "left", "right").mapInArrow(_agree, "a long, b long"))
+    links = checkpoint(_links(near, slim))
+    buckets = crowded.select("turn", "band", "id").join(signed.select("id", "signature", "size"), "id")
+    links = checkpoint(links.unionByName(_links_between_groups(buckets, connected(links), slim)).distinct())
     degree = (links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first")
               .agg(F.count("*").alias("links")))
     groups = connected(links).withColumnRenamed("id", "first")

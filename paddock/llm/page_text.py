@@ -52,8 +52,10 @@ class Node:
 class PageTree(HTMLParser):
     """Blocks and texts of a page in page order, parents before children."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
+        self.opened: Counter = Counter()  # open elements by tag
         self.nodes = [Node(-1, ["tag=root"])]
         self.open: list[tuple[str, int]] = [("", 0)]  # tag and node of the open elements
         self.silent = self.links = 0
@@ -80,17 +82,24 @@ class PageTree(HTMLParser):
             found = dict(attrs)
             names = " ".join(found.get(a) or "" for a in ("class", "id", "role")).lower()
             evidence = [f"tag={tag}", *{f"name={w}" for w in _NAME.findall(names)}]
-            main = int(found.get(LABEL) or self.nodes[node].main)
+            main = int(self.labelled and found.get(LABEL) or self.nodes[node].main)
             self.nodes.append(Node(node, evidence, main))
             node = len(self.nodes) - 1
         self.open.append((tag, node))
+        self.opened[tag] += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections that HTML doesn't know, such as ``<![x y]>``, are comments up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_endtag(self, tag: str) -> None:
+        if not self.opened[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self._close_from(at)
@@ -127,6 +136,7 @@ class PageTree(HTMLParser):
 
     def _close_from(self, at: int) -> None:
         for tag, _ in self.open[at:]:
+            self.opened[tag] -= 1
             self.silent -= tag in SILENT
             self.links -= tag == "a"
             if tag not in INLINE:
@@ -147,7 +157,7 @@ class TreeModel:
     def __init__(self, pages: list[str]):
         seen, labels, pairs = Counter(), Counter(), Counter()
         for page in pages:
-            tree = PageTree(page).nodes
+            tree = PageTree(page, labelled=True).nodes
             for node in tree[1:]:
                 labels[node.main] += 1
                 pairs[tree[node.parent].main, node.main] += 1

@@ -202,35 +202,29 @@ def test_empty_tables(spark):
         assert run(docs).count() == 0
 
 
-def signed(spark, signatures):
-    rows = [(i, bytearray(np.asarray(s, dtype=np.uint16).tobytes())) for i, s in signatures.items()]
-    return spark.createDataFrame(rows, "id long, signature binary")
-
-
-def test_documents_of_a_bucket_meet_across_groups(spark):
-    members = {1: [1, 2, 3, 4, 5], 2: [4, 5], 3: [6, 7, 8], 4: [9]}
-    groups = {1: 1, 2: 1, 3: 1, 4: 4, 6: 6, 7: 6}
-    buckets = spark.createDataFrame([(b, i) for b, ids in members.items() for i in ids], "band long, id long")
-    got = near_duplicates._pairs_between_groups(
-        buckets, spark.createDataFrame([*groups.items()], "id long, component long"),
-        signed(spark, {i: np.ones(near_duplicates.COORDINATES) for i in range(1, 10)}))
-    want = {(a, b) for ids in members.values() for a in ids for b in ids
-            if a < b and groups.get(a, a) != groups.get(b, b)}
-    assert sorted(map(tuple, got.collect())) == sorted(want)
-
-
-@pytest.mark.parametrize("crowd", [20, 1000])
-def test_pairs_that_share_only_large_buckets_meet(spark, monkeypatch, crowd):
-    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
-    monkeypatch.setattr(near_duplicates, "PART", 7)
-    random = np.random.default_rng(5)
-    signatures = {i: random.integers(0, 1 << 16, near_duplicates.COORDINATES) for i in range(200)}
-    for i in range(100, 200):  # every document has one partner, alike in 0.85 of the coordinates
-        signatures[i] = np.where(np.arange(near_duplicates.COORDINATES) % 20 < 17, signatures[i - 100], signatures[i])
-    buckets = spark.createDataFrame([(band, i) for band in range(8) for i in range(200)], "band long, id long")
-    groups = spark.createDataFrame([(i, 0) for i in range(30)], "id long, component long")
-    pairs = near_duplicates._pairs_between_groups(buckets, groups, signed(spark, signatures)).collect()
-    assert sorted(map(tuple, pairs)) == [(i, i + 100) for i in range(100)]
+@pytest.mark.parametrize("block_bytes, sent_rows", [(4 << 20, 1_000_000), (9000, 0)])
+def test_groups_match_a_comparison_of_all_texts(spark, monkeypatch, block_bytes, sent_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(near_duplicates, "SENT_ROWS", sent_rows)
+    # Families of pages on one template: most pairs are just below or just above the bound.
+    texts = [changed_apart(base, RANDOM.randrange(1, 9)) for base in (prose(150), prose(200)) for _ in range(70)]
+    texts += [texts[3], texts[3].upper(), texts[80], prose(2), prose(20_000)]
+    shingles = [near_duplicates.Shingles(pa.array([*texts]))]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in np.flatnonzero(shingles[0].similarity(i, np.arange(len(texts))) >= near_duplicates.SIMILARITY):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert 5 < len(set(group)) < 140
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == {i: group[i] if i < len(texts) else i for i in range(len(texts) + 3)}
+
+
+def changed_apart(text, n):
+    words = text.split()
+    for i in RANDOM.sample(range(0, len(words), 6), n):
+        words[i] = f"changed{RANDOM.random()}"
+    return " ".join(words)
 
 
 def test_similarity_is_counted_on_the_texts():
