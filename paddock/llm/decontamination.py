@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import SHINGLE_WORDS, U, byte_slices, mix, shingles_of, words_of
+from paddock.llm.tables import checkpoint
 
 CONTAINMENT = 0.8
 FUNCTIONS = 32
@@ -130,7 +131,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ignored.  Items that are null or shorter than five words hold no shingle and
     are never found; null and empty documents hold nothing.  Benchmarks of any
     size are searched in passes of ``PASS_ITEMS`` items.  Repeated documents or
-    items give repeated pairs.  Other columns are ignored.
+    items give repeated pairs, and items without an id pairs without one.  Other columns are ignored.
     Returns (id, item_id, containment).
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -140,8 +141,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     kind = slim.schema["id"].dataType.simpleString()
     found = None
     for n in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).toPandas()
-        index = ItemIndex(part["item"].tolist(), part["text"].tolist())
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).toArrow()
+        index = ItemIndex(part["item"].to_pylist(), part["text"].to_pylist())
         hits = slim.mapInArrow(_search(index), f"id {kind}, item_id long, containment double")
+        if passes > 1:
+            hits = checkpoint(hits)  # so that no index outlives its pass
         found = hits if found is None else found.unionByName(hits)
     return found.withColumnRenamed("id", id_col)

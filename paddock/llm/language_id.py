@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from paddock.llm.arrays import byte_slices
 from paddock.llm.tables import checkpoint
@@ -92,11 +93,14 @@ def learn(sample: DataFrame) -> ContextTrees:
                         .withColumn("context", F.shiftright("gram", 8)))
     often = (counts.groupBy("width", "context").agg(F.sum("n").alias("total"))
              .where((F.col("total") >= LEAST_CONTEXT) | (F.col("width") == 0)).drop("total"))
-    return _freeze(counts.join(often, ["width", "context"]).select("lang", "width", "gram", "n").toPandas())
+    languages = tuple(sorted(r["lang"] for r in counts.select("lang").distinct().collect()))
+    number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1 if languages else F.lit(0)
+    kept = counts.join(often, ["width", "context"]).select(
+        number.cast("int").alias("lang"), F.col("width").cast("int"), "gram", F.col("n").cast("int"))
+    return _freeze(kept.toArrow().to_pandas(self_destruct=True), languages)
 
 
-def _freeze(counts: pd.DataFrame) -> ContextTrees:
-    languages = tuple(sorted(counts["lang"].unique()))
+def _freeze(counts: pd.DataFrame, languages: tuple[str, ...]) -> ContextTrees:
     seen = np.sort(counts.loc[counts["width"] == 0, "gram"].unique())
     symbols = np.zeros(256, dtype=np.int32)  # column 0: bytes never seen, and gaps
     symbols[seen] = np.arange(1, len(seen) + 1)
@@ -127,7 +131,7 @@ def _freeze(counts: pd.DataFrame) -> ContextTrees:
         known = (at < len(grams)) & (grams[np.minimum(at, len(grams) - 1)] == rows["context"]) if len(grams) else at < 0
         rows, at = rows[known], at[known]
         n = np.zeros((len(grams), width, len(languages)), dtype=np.float32)
-        n[at, rows["symbol"], np.searchsorted(languages, rows["lang"])] = rows["n"]
+        n[at, rows["symbol"], rows["lang"]] = rows["n"]
         total, kinds = n.sum(axis=1, keepdims=True), (n > 0).sum(axis=1, keepdims=True)
         # The escape is as likely as the number of different bytes seen here suggests.
         with np.errstate(invalid="ignore", divide="ignore"):
@@ -155,8 +159,9 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` for every whole text.
+def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", pred_col: str = "lang_pred",
+             score_col: str = "score") -> DataFrame:
+    """``docs`` with the predicted language and its score for every whole text, in place of columns of these names.
 
     ``und`` and score 0 if the text is null, has no letter, or nothing was
     learned.  The score is the winner's share of the probability per byte: near
@@ -179,19 +184,22 @@ def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> Da
                 [*batch.columns[:-1],
                  pa.array(np.concatenate(best) if best else [], pa.string()),
                  pa.array(np.concatenate(score) if score else [], pa.float64())],
-                names=[*batch.schema.names[:-1], "lang_pred", "score"])
+                names=[f"c{i}" for i in range(batch.num_columns + 1)])
 
-    keep = [f for f in docs.schema if f.name not in ("lang_pred", "score", "__read", "__letter")]
+    keep = [f for f in docs.schema if f.name not in (pred_col, score_col, "__read", "__letter")]
     wide = docs.select(*[F.col(f"`{f.name}`") for f in keep], has_letter(F.col(text_col)).alias("__letter"),
                        F.col(text_col).alias("__read"))
     if not trees.languages:
         return wide.drop("__letter", "__read").withColumns(
-            {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    schema = wide.drop("__read").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    found = wide.mapInArrow(run, schema)
+            {pred_col: F.lit(UNKNOWN), score_col: F.lit(0.0)})
+    schema = wide.drop("__read").withColumns({pred_col: F.lit(""), score_col: F.lit(0.0)}).schema
+    names = schema.names
+    # Numbered on the way, since names may hold dots.
+    schema = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(schema)])
+    found = wide.toDF(*[f"c{i}" for i in range(len(wide.columns))]).mapInArrow(run, schema).toDF(*names)
     return found.withColumns({
-        "lang_pred": F.when(F.col("__letter"), F.col("lang_pred")).otherwise(UNKNOWN),
-        "score": F.when(F.col("__letter"), F.col("score")).otherwise(0.0)}).drop("__letter")
+        pred_col: F.when(F.col("__letter"), F.col(pred_col)).otherwise(UNKNOWN),
+        score_col: F.when(F.col("__letter"), F.col(score_col)).otherwise(0.0)}).drop("__letter")
 
 
 def held_out(doc_id: Column) -> Column:

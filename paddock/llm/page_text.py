@@ -1,10 +1,10 @@
 """Main text of web pages from a graphical model on the element tree.
 
 Every block element and every stretch of text is a node that is content or not.
-A node's own evidence is its tag, the words in its class, id and role, and, for
-text, its length, punctuation and share of links.  A potential between parent
-and child says how likely content stays content on the way down.  Sum-product
-messages, first up and then down the tree, give each node's exact marginal, and
+A node's own evidence is its tag, whether it stands in the body itself, the words
+in its class, id and role, and, for text, its length, punctuation and share of
+links.  A potential between parent and child says how likely content stays
+content on the way down.  Sum-product messages, first up and then down the tree, give each node's exact marginal, and
 the text nodes that are more likely content than not make the page's text.
 Evidence and potentials are learned from labelled pages.
 """
@@ -33,6 +33,8 @@ INLINE = frozenset(
     "sup time tt u var".split())
 #: An open element of the value ends where one of the keys starts.
 ENDS = {"li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+#: What stands in these directly has no block around it to tell what it is.
+OUTERMOST = ("", "html", "body")
 _NAME = re.compile(r"[a-z]{2,}")
 LABEL = "data-main"
 #: How far what a text looks like counts beside where it stands.
@@ -82,6 +84,8 @@ class PageTree(HTMLParser):
             found = dict(attrs)
             names = " ".join(found.get(a) or "" for a in ("class", "id", "role")).lower()
             evidence = [f"tag={tag}", *{f"name={w}" for w in _NAME.findall(names)}]
+            if self.open[-1][0] in OUTERMOST:
+                evidence.append(f"outer={tag}")
             main = int(self.labelled and found.get(LABEL) or self.nodes[node].main)
             self.nodes.append(Node(node, evidence, main))
             node = len(self.nodes) - 1
@@ -169,7 +173,7 @@ class TreeModel:
                    - math.log((seen[item, 0] + SMOOTHING) / (labels[0] + 2 * SMOOTHING)))
             for item, _ in seen}
         for item in self.weight:
-            self.weight[item] *= 1.0 if item.startswith(("tag=", "name=")) else LOOKS
+            self.weight[item] *= 1.0 if item.startswith(("tag=", "name=", "outer=")) else LOOKS
         self.stay = [[(pairs[a, b] + 0.5) / (pairs[a, 0] + pairs[a, 1] + 1) for b in (0, 1)] for a in (0, 1)]
 
     def content(self, html: str) -> list[str]:

@@ -1,8 +1,8 @@
 """Token counts of whole texts under a published vocabulary.
 
-Words recur, and this tokenizer never joins across white space, so ordinary
-texts are counted word by word from a bounded memory of words already encoded.
-A huge text is encoded in overlapping chunks with offsets.  Two neighbouring
+Words recur, so where a tokenizer splits texts at white space before anything
+else, ordinary texts are counted word by word from a bounded memory of words
+already encoded; with other tokenizers they are encoded whole.  A huge text is encoded in overlapping chunks with offsets.  Two neighbouring
 encodings are spliced at a word inside their overlap at which both start a token and from
 which they agree up to the overlap's last full word; where they don't, the
 overlap is widened.
@@ -43,13 +43,23 @@ def _tokenizer(path: str):
     return found
 
 
+def counts_by_word(tokenizer) -> bool:
+    """Whether the tokenizer drops white space first, so that the tokens of a text are those of its words."""
+    probe = "One two  three\tfour\n five"
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(probe) if tokenizer.pre_tokenizer else [(probe, (0, len(probe)))]
+    return not any(_BREAK.search(probe[a:b]) for _, (a, b) in pieces)
+
+
 class WordCounter:
     """Token counts of texts as the sum over their words, each encoded once while it is remembered."""
 
     def __init__(self, tokenizer, remember: int = REMEMBERED_WORDS):
         self.tokenizer, self.remember, self.known = tokenizer, remember, {}
+        self.by_word = counts_by_word(tokenizer)
 
     def __call__(self, texts: list[str]) -> list[int]:
+        if not self.by_word:
+            return [len(found) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = [text.encode().split() for text in texts]
         fresh = list({w for words in split for w in words}.difference(self.known))
         if len(self.known) + len(fresh) > self.remember:

@@ -157,15 +157,16 @@ def test_top_k_matches_brute_force(spark):
     assert sorted(map(tuple, vector_search.exact_top_k(df, lambda i: i % 100 == 0).collect())) == want
 
 
-def test_token_counts_equal_the_library(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_counts_equal_the_library(spark, vocabulary):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     tokenizer = token_count._tokenizer(path)
     texts = [prose(40), "It's <|endoftext|> 12 é ́a!!", "x" * 300]
     got = {r.doc_id: r.n_tokens for r in token_count.count_tokens(documents(spark, texts), path).collect()}
     def count(text):
         return len(tokenizer.encode(text, add_special_tokens=False))
 
-    assert got == {**{i: count(t) for i, t in enumerate(texts)}, 3: 0, 4: 0, 5: 0}
+    assert got == {**{i: count(t) for i, t in enumerate(texts)}, 3: 0, 4: 0, 5: count(" \n ")}
     for text in [prose(400), *texts]:
         assert token_count.spliced_count(tokenizer, text, chunk=60, overlap=8) == count(text)
 
@@ -196,6 +197,28 @@ def test_page_text_after_an_unclosed_head(start):
     assert page_text.trained_model().content(html) == ["One two three."]
 
 
+@pytest.mark.parametrize("html, want", [
+    ("<article><h1>Mills</h1><aside class='notice'>The office is closed today.</aside><p>The mill was built of oak, and "
+     "ground corn for three villages.</p><form><label>Your mail</label><input></form></article>",
+     ["Mills", "The mill was built of oak, and ground corn for three villages."]),
+    ("<body><h1>Mills</h1><p>The mill was built of oak.</p><p>It stands.</p></body>",
+     ["Mills", "The mill was built of oak.", "It stands."]),
+    ('<script data-main="js/app"></script><article data-main="x"><p>One two.</p><![x y]><p>Three.</p></article>',
+     ["One two.", "Three."]),
+    ("<div>" * 20_000 + "</section>" * 20_000, []),
+])
+def test_pages_of_odd_form(html, want):
+    assert page_text.trained_model().content(html) == want
+
+
+def test_leaks_of_items_without_an_id(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_ITEMS", 1)
+    items = [(None, prose(20)), (7, prose(20)), (7, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.find_leaks(documents(spark, [text for _, text in items[:2]]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, None), (1, 7)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).limit(0)
     for run in (near_duplicates.near_duplicate_groups, exact_substrings.remove_repeats, fuzzy_passages.fuzzy_passages):
