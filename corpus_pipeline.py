@@ -10,49 +10,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import decontamination, exact_substrings, language_id, near_duplicates, source_mix
-from paddock.llm.tables import read
+from paddock.llm.tables import every_column, read, unused_name
 from paddock.session import scratch_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language is recognised; ``lang`` becomes the predicted one.
 
-    Texts that are null, empty or without letters go.
+    Texts that are null, empty or without letters go.  Other columns stay as they are.
     """
     trees = language_id.learn(language_id.training_sample(docs))
-    found = language_id.identify(docs, trees)
-    kept = found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred"))
-    return kept.select(*docs.columns)
+    found, score = unused_name(docs, "lang_pred"), unused_name(docs, "lang_score")
+    kept = language_id.identify(docs, trees, pred_col=found, score_col=score).where(F.col(found) != language_id.UNKNOWN)
+    return kept.withColumn("lang", F.col(found)).select(*every_column(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document of smallest id of each group of near-duplicates; rows of one id count as one document."""
+    """The document of smallest id of each group of near-duplicates; rows of one id count as one document.
+
+    Of rows with one id, the one of the smallest text stays.  Rows without an id go.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
     first = groups.where("doc_id = group_id").select("doc_id")
-    row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
-    return docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(row.alias("row")).select("row.*")
+    row = F.min_by(F.struct(*every_column(docs)), F.coalesce("text", F.lit("")))
+    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(row.alias("row"))
+    return kept.select(*[F.col("row").getField(name).alias(name) for name in docs.columns])
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Texts without the 100-byte strings that occurred before; documents left without words go."""
+    """Texts without the 100-byte strings that occurred before; documents left without words go.
+
+    ``n_chars`` becomes the length of what is left; null and empty texts go, other columns stay as they are.
+    """
+    name = unused_name(docs, "cleaned")
     cleaned = exact_substrings.remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", exact_substrings.readable(F.col("kept")).alias("cleaned"))
-    text = F.coalesce("cleaned", "text")
+        "doc_id", exact_substrings.readable(F.col("kept")).alias(name))
+    text = F.coalesce(name, "text")
     return (docs.join(cleaned, "doc_id", "left").withColumn("text", text)
             .where(source_mix.word_count(F.col("text")) > 0)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*every_column(docs)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item, with all their columns; null and empty texts hold none and stay."""
     leaks = decontamination.find_leaks(docs, read(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*every_column(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the mix takes, with the number of copies of each."""
-    taken = source_mix.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.drop("copies").join(taken, "doc_id")
+    """The documents that the mix takes, with the number of copies of each.
+
+    The number is in ``copies``, or ``copies_`` if documents have such a column.
+    Null and empty texts hold no words, so the mix never takes them.
+    """
+    name = unused_name(docs, "copies")
+    taken = source_mix.mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias(name))
+    return docs.join(taken, "doc_id")
 
 
 STAGES = [
