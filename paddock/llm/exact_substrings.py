@@ -30,6 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.llm.arrays import U, SubstringHasher, byte_slices, small_batches
 from paddock.llm.tables import checkpoint
@@ -376,8 +377,8 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans.append(len(runs))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([r + len(k) for r, k in zip(removed, kept)], pa.int64()),
-             pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-            names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+             pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary()), *batch.columns[3:]],
+            names=["id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[3:]])
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -414,7 +415,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
                          .withColumn("copy", (F.row_number().over(order) - 1).cast("long"))))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """Every document without the bytes covered by a 100-byte string that also starts earlier.
 
     Texts are read as UTF-8 bytes; null counts as empty.  Earlier means in a
@@ -422,15 +423,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     occurrences count, strings never cross documents, and all are judged on the
     texts as given.  Texts under 100 bytes stay whole.  Ids are integers; rows
     of the same id follow each other in the order of their texts, and a row with a null id neither loses bytes nor causes losses.
-    ``kept`` may end or start inside a character.  Other columns are ignored.
+    ``kept`` may end or start inside a character.  Other columns are ignored, or, with
+    ``carry``, come along in a struct ``carried``, which saves joining them again.
     Returns (id, n_bytes, n_removed, n_spans, kept).
     """
-    slim = _numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
+    others = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("carried")] if carry else []
+    slim = _numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *others))
     copy = F.floor(F.col("start") / COPY).cast("long")
     places = (repeated_places(slim.where("id is not null")).groupBy("id", copy.alias("copy"))
               .agg(F.collect_list(F.struct(F.pmod("start", F.lit(COPY)).alias("start"), "n")).alias("places")))
-    cleaned = slim.join(places, ["id", "copy"], "left").select("id", "text", "places").mapInArrow(
-        _clean, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType.fromDDL("id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    if carry:
+        schema = schema.add(slim.schema["carried"])
+    cleaned = slim.join(places, ["id", "copy"], "left").select(
+        "id", "text", "places", *(["carried"] if carry else [])).mapInArrow(_clean, schema)
     return cleaned.withColumnRenamed("id", id_col)
 
 
