@@ -42,13 +42,12 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
     ``n_chars`` becomes the length of what is left; null and empty texts go, other columns stay as they are.
     """
-    name = unused_name(docs, "cleaned")
-    cleaned = exact_substrings.remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", exact_substrings.readable(F.col("kept")).alias(name))
-    text = F.coalesce(name, "text")
-    return (docs.join(cleaned, "doc_id", "left").withColumn("text", text)
-            .where(source_mix.word_count(F.col("text")) > 0)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*every_column(docs)))
+    cleaned = exact_substrings.remove_repeats(docs, carry=True)
+    whole = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") > 0, exact_substrings.readable(F.col("kept"))).otherwise(whole)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return (cleaned.select("carried", text.alias("text")).where(source_mix.word_count(F.col("text")) > 0)
+            .select(*[new.get(name, F.col("carried").getField(name)).alias(name) for name in docs.columns]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
