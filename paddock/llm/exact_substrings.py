@@ -430,7 +430,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     others = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("carried")] if carry else []
     slim = _numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *others))
     copy = F.floor(F.col("start") / COPY).cast("long")
-    places = (repeated_places(slim.where("id is not null")).groupBy("id", copy.alias("copy"))
+    places = (repeated_places(slim.where("id is not null").select("id", "text", "copy")).groupBy("id", copy.alias("copy"))
               .agg(F.collect_list(F.struct(F.pmod("start", F.lit(COPY)).alias("start"), "n")).alias("places")))
     schema = StructType.fromDDL("id long, n_bytes long, n_removed long, n_spans long, kept binary")
     if carry:

@@ -37,6 +37,16 @@ def test_all_stages(spark):
         assert (r.score, r.copies, r.cleaned, r["a.b"], r.lang_pred) == (0.5, 7, "c", r.doc_id, "p") and r.copies_ >= 1
 
 
+def test_repeated_text_is_cut_and_other_columns_stay(spark):
+    passage = "".join(chr(97 + (i * i + i // 26) % 26) for i in range(150))
+    rows = [(1, f"one é {passage}", 0, 5), (2, f"two {passage} éé", 0, 6), (3, passage, 0, 7), (4, None, 0, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, `a.b` int")
+    got = corpus_pipeline.cut_repeated_text(spark, docs, "")
+    assert got.columns == docs.columns
+    # The space before the passage is shared as well.
+    assert sorted(map(tuple, got.collect())) == [(1, rows[0][1], 156, 5), (2, "two éé", 6, 6)]
+
+
 def test_empty_tables(spark):
     root = scratch_path(spark, "corpus")
     columns = "doc_id long, text string, lang string, source string, n_chars long"
