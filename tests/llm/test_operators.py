@@ -121,6 +121,22 @@ def test_fuzzy_passages_reach_over_changed_words(spark):
     assert all(r.end_word - r.start_word >= 50 and r.similarity >= 0.8 for r in got)
 
 
+def test_passages_made_of_common_lines_are_found(spark):
+    lines = [[prose(45), prose(45)] for _ in range(60)]
+    texts = [f"{prose(20)} {line} {prose(20)}" for pair in lines for line in pair]
+    first, second = ([f"{prose(30)} {a} {b} {prose(30)}" for a, b in lines] for _ in range(2))
+    got = fuzzy_passages.fuzzy_passages(documents(spark, texts + first + second)).collect()
+    found = {(r.doc_id, r.source_id) for r in got if r.end_word - r.start_word >= 90}
+    assert found == {(180 + i, 120 + i) for i in range(60)}
+
+
+def test_stretches_of_one_word_are_passages_too(spark):
+    texts = [prose(30) + " again" * 300 + " " + prose(30), prose(60) + " again" * 90, "again " * 40, "again " * 400]
+    got = fuzzy_passages.fuzzy_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id) for r in got} == {(1, 0), (3, 0)}
+    assert len(got) < 12
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(RANDOM.randrange(1, 200)), "abcd"[min(i % 10, 3)] if i % 11 else None) for i in range(400)]
     docs = spark.createDataFrame([*rows, (900, None, "a"), (901, "", "zz")], "doc_id long, text string, source string")
