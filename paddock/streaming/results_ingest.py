@@ -65,7 +65,7 @@ def _derive(session: SparkSession, start_results: DataFrame, state_root: str, se
                             schemas.KEYS["race_results"], F.col("_order"))
     replace_partitions(session, rows.select(*schemas.RACE_RESULTS.fieldNames()), f"{state_root}/added",
                        SEASON)
-    bad = v.typed.where(F.col("reason").isNotNull()).select(
+    bad = v.invalid.select(
         "run_id", "series_id", "season", "page_offset", F.col("race_index").cast("int"),
         F.col("result_index").cast("int"), "driver_id", "reason")
     replace_partitions(session, bad, f"{state_root}/quarantine", SEASON)
