@@ -28,6 +28,14 @@ def _log_loss_gain(spark, job, label, prob):
     return 1 - ll / bl
 
 
+def _scoring_plan(job, spark):
+    return getattr(jobs, job)(spark, data_root("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dnf_scores_need_no_model_in_the_tasks(spark):
+    assert "UDF" not in _scoring_plan("dnf_risk_model", spark)
+
+
 def test_dnf_model_beats_base_rate(spark):
     dnf = (F.when(F.col("status").isNull(), None)
            .when(F.col("status") != "Finished", 1.0).otherwise(0.0))
