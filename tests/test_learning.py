@@ -36,6 +36,10 @@ def test_dnf_scores_need_no_model_in_the_tasks(spark):
     assert "UDF" not in _scoring_plan("dnf_risk_model", spark)
 
 
+def test_podium_scores_need_no_model_in_the_tasks(spark):
+    assert "UDF" not in _scoring_plan("podium_predictor", spark)
+
+
 def test_dnf_model_beats_base_rate(spark):
     dnf = (F.when(F.col("status").isNull(), None)
            .when(F.col("status") != "Finished", 1.0).otherwise(0.0))
