@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from paddock import jobs
+from paddock.operators import graph
 from paddock.sources.tables import Warehouse
 from tests.compare import data_root
 
@@ -51,6 +52,17 @@ def test_pagerank_matches_dense_power_iteration(spark, results_pdf):
     assert (np.diff(order.score.values) <= 1e-15).all()
 
 
+def test_teammate_rounds_broadcast_nothing_and_count_lasting_teams_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(graph, "_cut", lambda df, cut=graph._cut: kept.append((df, cut(df))) or kept[-1][1])
+    # Made-up teams: a and b meet in twenty races, b and c in one, d drives alone.
+    rows = [(f"race {i}", d) for i in range(20) for d in "ab"] + [("last", "b"), ("last", "c"), ("own", "d"), (None, "e"), (None, "f")]
+    got = graph.teammate_components(spark.createDataFrame(rows, "group string, driver_id string"))
+    assert dict(got.collect()) == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "f"}
+    assert kept[0][1].count() == 7
+    assert not any("Broadcast" in df._jdf.queryExecution().executedPlan().toString() for df, _ in kept)
+
+
 def test_teammate_components_match_union_find(spark, results_pdf):
     got = jobs.teammate_components(spark, data_root("sf0.01")).toPandas()
     parent = {d: d for d in results_pdf.driver_id.dropna().unique()}
