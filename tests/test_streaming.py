@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from paddock import jobs
+from paddock import jobs, schemas
 from paddock.plans import ingest, standings
 from paddock.sources.tables import Warehouse
 from paddock.streaming import aggregates as streams
@@ -74,3 +74,14 @@ def test_results_ingest_stream_equals_batch_load(spark, scratch):
     batch = ingest.load(w.pages, w.results, "results").new_rows
     want = w.results.unionByName(batch).toPandas()
     assert diff(got, want) is None
+
+
+def test_streamed_tables_have_as_many_files_with_more_series(spark, scratch):
+    rows = [(f"s{i}_2001_1", f"s{i}", 2001, 1, f"d{k}", "c", k, 1.0, "Finished") for i in range(40) for k in (1, 2)]
+    src = os.path.join(scratch, "many_series")
+    spark.createDataFrame(rows, schemas.RACE_RESULTS).write.parquet(src)
+    for run, read in ((streams.run_race_winners, streams.read_race_winners),):
+        table = os.path.join(scratch, f"many_{run.__name__}")
+        run(spark, src, table, f"{table}_ck")
+        assert read(spark, table).count() in (40, 80)
+        assert sum(f.endswith(".parquet") for _, _, files in os.walk(table) for f in files) == 1
