@@ -80,7 +80,8 @@ def test_streamed_tables_have_as_many_files_with_more_series(spark, scratch):
     rows = [(f"s{i}_2001_1", f"s{i}", 2001, 1, f"d{k}", "c", k, 1.0, "Finished") for i in range(40) for k in (1, 2)]
     src = os.path.join(scratch, "many_series")
     spark.createDataFrame(rows, schemas.RACE_RESULTS).write.parquet(src)
-    for run, read in ((streams.run_race_winners, streams.read_race_winners),):
+    for run, read in ((streams.run_live_standings, streams.read_standings),
+                      (streams.run_race_winners, streams.read_race_winners)):
         table = os.path.join(scratch, f"many_{run.__name__}")
         run(spark, src, table, f"{table}_ck")
         assert read(spark, table).count() in (40, 80)
