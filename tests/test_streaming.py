@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,17 @@ def test_streamed_tables_have_as_many_files_with_more_series(spark, scratch):
         run(spark, src, table, f"{table}_ck")
         assert read(spark, table).count() in (40, 80)
         assert sum(f.endswith(".parquet") for _, _, files in os.walk(table) for f in files) == 1
+
+
+def test_landed_pages_have_as_many_files_with_more_series(spark, scratch):
+    # Made-up pages without results, of forty series in one year.
+    body = '{"MRData":{"total":"0","RaceTable":{"Races":[]}}}'
+    rows = [("r1", f"/api/s{i}/2001/results.json", "results", f"s{i}", 2001, 1, 0, 100, datetime(2025, 1, 1), 200, body)
+            for i in range(40)]
+    src, state = os.path.join(scratch, "many_pages"), os.path.join(scratch, "many_landed")
+    spark.createDataFrame(rows, schemas.API_PAGES).coalesce(1).write.parquet(src)
+    start = spark.createDataFrame([], schemas.RACE_RESULTS)
+    results_ingest.run_results_ingest(spark, src, start, state, os.path.join(state, "_ck"))
+    landing = os.path.join(state, "landing")
+    assert spark.read.parquet(landing).count() == 40
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(landing) for f in files) == 1
