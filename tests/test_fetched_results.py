@@ -34,6 +34,11 @@ def test_details(spark):
                    ("s_2000_1", "c", 3, None, None, None, None, None)}
 
 
+def test_details_look_up_first_records_once(spark):
+    details = fetched_results.results_details(Warehouse(spark, data_root("sf0.001")).pages)
+    assert details._jdf.queryExecution().optimizedPlan().toString().count("min_by(") == 1
+
+
 def test_history_keeps_corrections_and_ignores_repeated_runs(spark):
     stored = spark.createDataFrame([("s_2000_1", "s", 2000, 1, "a", "x", 1, 9.0, "Finished")], schemas.RACE_RESULTS)
     pages = landed(spark, {"r1": [record("a", 1, 9), record("b", 2, 6)], "r2": [record("a", 2, 6)],
