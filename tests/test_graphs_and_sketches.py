@@ -6,6 +6,8 @@ import pytest
 
 from paddock import jobs
 from paddock.operators import graph
+from paddock.operators.graph import number_ahead
+from paddock.operators.race_blocks import race_blocks, sums_over_races
 from paddock.sources.tables import Warehouse
 from tests.compare import data_root
 
@@ -109,3 +111,13 @@ def test_sketches_within_bounds(spark, results_pdf):
             assert d in got
     for d, c in got.items():
         assert wins[d] >= 0.0005 * w and abs(c - wins[d]) <= 0.0005 * w
+
+
+def test_rounds_shuffle_a_row_per_driver_not_per_start(spark):
+    starts = spark.range(20_000).selectExpr("concat('r', id div 20) race_id", "concat('d', id % 20) driver_id",
+                                            "cast((id * 7 + id div 20) % 20 as int) position")
+    blocks = race_blocks(starts)
+    received = sums_over_races(blocks, blocks.members.select("driver_id").distinct(), number_ahead)
+    assert blocks.members.count() == 20 and blocks.orders.count() == 1
+    ahead = starts.alias("a").join(starts.alias("b"), "race_id").where("b.position < a.position").groupBy("a.driver_id").count()
+    assert {r[0]: r[1] for r in received.collect()} == {r[0]: r[1] for r in ahead.collect()}
